@@ -1,0 +1,8 @@
+"""Streaming jobs."""
+
+
+def resumable_load(spark, tables_dir):
+    raise NotImplementedError
+
+
+streaming_consolidate_snapshots = streaming_load_counts = streaming_folder_inventory = resumable_load
