@@ -1,19 +1,47 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) by query name.
 
-Each query's SQL lives in a ``.sql`` file beside the operator code, named
-for what it computes; tests compare the Spark jobs with it.
+The SQL itself lives beside each operator module (``*_sql.py``); this map
+says which constant states which job's result.  Tests run the SQL over the
+landing tables and compare it with the Spark job.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from sluice.operators import files_sql as fs
+from sluice.operators import snapshots_sql as ss
 
-# Query name -> (package, file) of its reference SQL.
-SQL_FILES = {}
+REFERENCE_SQL = {
+    "consolidate_snapshots": ss.CONSOLIDATED_HISTORY,
+    "union_by_name": ss.STACKED_SNAPSHOT_ROWS,
+    "fill_text": ss.FILLED_CLUB_NAMES,
+    "fill_and_truncate": ss.TRUNCATED_MONEY,
+    "dedup_keep_first": ss.KEEP_FIRST_WINNERS,
+    "dedup_stats": ss.DEDUP_COUNTS,
+    "dedup_conflicts": ss.DEDUP_CONFLICT_GROUPS,
+    "season_coverage": ss.SEASON_COVERAGE,
+    "sorted_preview": ss.SORTED_PREVIEW,
+    "table_shape": ss.HISTORY_SHAPE,
+    "quality_gate": ss.QUALITY_REPORT,
+    "gated_publish": ss.QUALITY_REPORT,
+    "range_offenders": ss.RANGE_OFFENDERS,
+    "write_parquet": ss.CONSOLIDATED_HISTORY,
+    "write_csv": ss.CONSOLIDATED_HISTORY,
+    "replace_table": ss.CONSOLIDATED_HISTORY,
+    "file_audit": fs.FILE_STATUS,
+    "csv_dialect_scan": fs.FILE_DIALECTS,
+    "csv_header_scan": fs.HEADER_COLUMNS,
+    "header_groups": fs.HEADER_GROUPS,
+    "folder_inventory": fs.FOLDER_INVENTORY,
+    "period_from_filename": fs.FILE_SEASONS,
+    "commit_replays": fs.COMMIT_REPLAYS,
+    "late_uploads": fs.LATE_UPLOADS,
+    "duplicate_record_census": fs.REPEATED_RECORDS,
+    "csv_scan": fs.FIELD_VALUES,
+    "null_token_census": fs.MISSING_TOKEN_COUNTS,
+    "normalize_columns": fs.NORMALIZED_COLUMNS,
+    "schema_check": fs.HEADER_CHECK,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
-    for name, (package, file) in SQL_FILES.items():
-        out[name] = resources.files(package).joinpath(file).read_text(encoding="utf-8")
-    return out
+    return dict(REFERENCE_SQL)
