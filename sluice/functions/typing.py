@@ -36,45 +36,47 @@ LONG_RE = r"^[+-]?[0-9]+\z"
 DOUBLE_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 BOOLEAN_RE = r"(?i)^(true|false)\z"
 
-_HMS = r"([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,6})?"
+_HMS = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A timestamp layout: its name, a full-match regex and the group numbers
-    of year, month, day, hour, minute, second and fraction (0 = absent)."""
+    """A timestamp layout: its name, a full-match regex, and where year,
+    month, day, hour, minute, second and fraction sit among the value's
+    digit groups (-1 = absent)."""
 
     name: str
     regex: str
-    groups: tuple[int, int, int, int, int, int, int]
+    parts: tuple[int, int, int, int, int, int, int]
 
 
 # Timestamp layouts in the order they are tried.
 TIMESTAMP_LAYOUTS = (
-    Layout("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", (1, 2, 3, 0, 0, 0, 0)),
-    Layout("yyyy-MM-dd HH:mm:ss", r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) " + _HMS + r"\z", (1, 2, 3, 4, 5, 6, 7)),
-    Layout("yyyy-MM-ddTHH:mm:ss", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T" + _HMS + r"\z", (1, 2, 3, 4, 5, 6, 7)),
-    Layout("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 1, 2, 0, 0, 0, 0)),
-    Layout("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 2, 1, 0, 0, 0, 0)),
-    Layout("yyyy/M/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z", (1, 2, 3, 0, 0, 0, 0)),
+    Layout("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", (0, 1, 2, -1, -1, -1, -1)),
+    Layout("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} " + _HMS + r"\z", (0, 1, 2, 3, 4, 5, 6)),
+    Layout("yyyy-MM-ddTHH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T" + _HMS + r"\z", (0, 1, 2, 3, 4, 5, 6)),
+    Layout("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", (2, 0, 1, -1, -1, -1, -1)),
+    Layout("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", (2, 1, 0, -1, -1, -1, -1)),
+    Layout("yyyy/M/d", r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z", (0, 1, 2, -1, -1, -1, -1)),
 )
 
 
-def _group(v: Column, regex: str, idx: int) -> Column:
-    return F.regexp_extract(v, regex, idx)
-
-
 def parse_layout(v: Column, layout: Layout) -> Column:
-    """Timestamp (without time zone) of ``v`` read with ``layout``; null if it does not fit."""
-    y, mo, d, h, mi, s, frac = layout.groups
+    """Timestamp (without time zone) of ``v`` read with ``layout``; null if it does not fit.
+
+    The regex checks the shape; the digit groups, extracted in one pass,
+    give the fields; ``try_make_timestamp_ntz`` rejects impossible dates.
+    """
+    y, mo, d, h, mi, s, frac = layout.parts
+    digits = F.regexp_extract_all(v, F.lit("[0-9]+"), 0)
 
     def part(i: int) -> Column:
-        return _group(v, layout.regex, i).cast("int")
+        return F.get(digits, i).cast("int")
 
-    if h:
-        # The fraction group includes its leading dot, or is empty.
-        seconds = F.concat(_group(v, layout.regex, s), _group(v, layout.regex, frac))
-        sec, hour, minute = seconds.cast("decimal(8,6)"), part(h), part(mi)
+    if h >= 0:
+        fraction = F.coalesce(F.get(digits, frac), F.lit("0"))
+        sec = F.concat(F.get(digits, s), F.lit("."), fraction).cast("decimal(8,6)")
+        hour, minute = part(h), part(mi)
     else:
         sec, hour, minute = F.lit(0).cast("decimal(8,6)"), F.lit(0), F.lit(0)
     ts = F.try_make_timestamp_ntz(part(y), part(mo), part(d), hour, minute, sec)

@@ -163,9 +163,12 @@ def _fits_dynamic(v: Column, type_name: Column) -> Column:
 
 
 def _reasons(values: Column) -> Column:
-    """Reasons per target column, in position order: type, then null, then length."""
-    def per_column(i: Column) -> Column:
-        v = F.get(values, i)
+    """Reasons per target column, in position order: type, then null, then length.
+
+    The values array is walked with ``transform`` so each value is a lambda
+    variable, computed once however often the checks refer to it.
+    """
+    def per_column(v: Column, i: Column) -> Column:
         name, type_name = F.get(F.col("tcols"), i), F.get(F.col("ttypes"), i)
         nullable, max_len = F.get(F.col("tnullable"), i), F.get(F.col("tmax"), i)
         return F.array(
@@ -174,8 +177,7 @@ def _reasons(values: Column) -> Column:
             F.when(v.isNotNull() & max_len.isNotNull() & (F.char_length(v) > max_len), F.concat(F.lit("length:"), name)),
         )
 
-    idx = F.sequence(F.lit(0), F.size("tcols") - 1)
-    return F.array_compact(F.flatten(F.transform(idx, per_column)))
+    return F.array_compact(F.flatten(F.transform(values, per_column)))
 
 
 def judged_records(landed_files: DataFrame, file_records: DataFrame, tables: dict[str, TargetTable]) -> DataFrame:

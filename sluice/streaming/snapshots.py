@@ -7,21 +7,21 @@ Two chained streams:
    consolidation does, reduced to the first row per key within the batch
    (a partial group limit, so a hot key costs one row per task), and
    written under ``batch_id=<n>`` (a replay overwrites it);
-2. *keep*: the staged rows as a file stream -> ``applyInPandasWithState``
-   keyed by the consolidation key, whose state is "already emitted"; a
-   key's first arrival is emitted once, later arrivals never replace it.
-   Each key reaches this operator with at most one row per staged batch.
-   Output goes to a Parquet file sink, which commits exactly once.
+2. *keep*: the staged rows as a file stream -> a stateful aggregation per
+   consolidation key of the minimum (landed_at, file_id, record_no, row)
+   struct.  The state store holds one row per key seen so far; partial
+   aggregation combines a key's rows before the shuffle.  Each micro-batch
+   writes the winners of the keys it touched under ``batch_id=<n>``.
+   Because listings arrive in landed order, a key's winner is fixed by its
+   first arrival: later arrivals never replace it, and a key touched again
+   is written again with the same row, which :meth:`SnapshotStream.history`
+   folds away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.operators import snapshots as S
 from sluice.streaming.listing import BatchCounter, read_listing_stream, run_until_done
@@ -74,37 +74,28 @@ class SnapshotStream:
         )
 
     # ------------------------------------------------------------- keep
-    def start_keep(self, counter: BatchCounter):
+    def _winner(self) -> F.Column:
         spec = self.spec
-        schema = _staged_schema(spec)
-        out_cols = [*spec.targets, spec.period_column]
-        out_schema = ", ".join(x for x in schema.split(", ") if x.split(" ")[0] in out_cols)
-        order = list(ARRIVAL_ORDER)
-
-        def first_arrival(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            if state.exists:
-                for _ in pdfs:
-                    pass
-                return
-            rows = pd.concat(list(pdfs), ignore_index=True)
-            state.update((True,))
-            yield rows.sort_values(order, kind="mergesort").head(1)[out_cols]
+        return F.min(F.struct(*ARRIVAL_ORDER, *[c for c in (*spec.targets, spec.period_column)
+                                                if c not in spec.dedup_keys]))
 
+    def start_keep(self, counter: BatchCounter):
+        spec = self.spec
         staged = (
-            self.spark.readStream.schema(schema + ", batch_id bigint")
+            self.spark.readStream.schema(_staged_schema(spec) + ", batch_id bigint")
             .option("maxFilesPerTrigger", self.max_files * 4)
             .parquet(self.path("staged"))
         )
-        kept = staged.groupBy(*spec.dedup_keys).applyInPandasWithState(
-            first_arrival, out_schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-        )
+        kept = staged.groupBy(*spec.dedup_keys).agg(self._winner().alias("w"))
 
         def each(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.path('history')}/batch_id={batch_id}")
+            batch.select(*spec.dedup_keys, "w.*").write.mode("overwrite").parquet(
+                f"{self.path('history')}/batch_id={batch_id}"
+            )
             counter.finished()
 
         return (
-            kept.writeStream.foreachBatch(each)
+            kept.writeStream.outputMode("update").foreachBatch(each)
             .option("checkpointLocation", self.path("checkpoint_keep"))
             .trigger(availableNow=True)
             .start()
@@ -115,5 +106,8 @@ class SnapshotStream:
         run_until_done(self.start_keep, stop_after_batches)
 
     def history(self) -> DataFrame:
+        """One row per key: its first-arrived row (a partial aggregate over the written winners)."""
         spec = self.spec
-        return self.spark.read.parquet(self.path("history")).select(*spec.targets, spec.period_column)
+        written = self.spark.read.parquet(self.path("history"))
+        folded = written.groupBy(*spec.dedup_keys).agg(self._winner().alias("w"))
+        return folded.select(*spec.dedup_keys, "w.*").select(*spec.targets, spec.period_column)
