@@ -171,3 +171,9 @@ extra AS (
 SELECT f.file_id, f.target_table, coalesce(m.missing, []::VARCHAR[]) AS missing,
        coalesce(e.extra, []::VARCHAR[]) AS extra, m.missing IS NULL AS passed
 FROM files f LEFT JOIN missing m USING (file_id) LEFT JOIN extra e USING (file_id)"""
+
+EXTRA_COLUMN_COUNTS = HEADER_CHECK.replace(
+    "SELECT f.file_id, f.target_table, coalesce(m.missing",
+    "SELECT target_table, column_name, count(*)::BIGINT AS files FROM (SELECT f.target_table, "
+    "unnest(coalesce(e.extra, []::VARCHAR[])) AS column_name, coalesce(m.missing",
+) + ") GROUP BY ALL"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from sluice.operators import files_sql as fs
 from sluice.operators import snapshots_sql as ss
+from sluice.operators import uploads_sql as us
 
 REFERENCE_SQL = {
     "consolidate_snapshots": ss.CONSOLIDATED_HISTORY,
@@ -40,6 +41,21 @@ REFERENCE_SQL = {
     "null_token_census": fs.MISSING_TOKEN_COUNTS,
     "normalize_columns": fs.NORMALIZED_COLUMNS,
     "schema_check": fs.HEADER_CHECK,
+    "extra_columns_report": fs.EXTRA_COLUMN_COUNTS,
+    "infer_schema": us.INFERRED_COLUMN_TYPES,
+    "infer_schema_first_500": us.INFERRED_COLUMN_TYPES_FIRST_500,
+    "promote_timestamps": us.TEXT_COLUMN_LAYOUTS,
+    "load_uploads": us.RECORD_OUTCOMES,
+    "quarantine_rows": us.REJECTED_RECORDS,
+    "reject_summary": us.REJECT_REASON_COUNTS,
+    "create_table": us.TARGET_TABLE_SCHEMAS,
+    "append_table": us.APPENDED_ROWS_PER_FILE,
+    "resume_after_stop": us.UNCOMMITTED_OUTCOMES,
+    "upload_column_profile": us.LOADED_COLUMN_PROFILE,
+    "load_transfers": us.LOADED_TRANSFERS,
+    "load_match_events": us.LOADED_MATCH_EVENTS,
+    "load_club_registry": us.LOADED_CLUB_REGISTRY,
+    "load_stadiums": us.LOADED_STADIUMS,
 }
 
 
