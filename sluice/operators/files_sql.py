@@ -177,3 +177,16 @@ EXTRA_COLUMN_COUNTS = HEADER_CHECK.replace(
     "SELECT target_table, column_name, count(*)::BIGINT AS files FROM (SELECT f.target_table, "
     "unnest(coalesce(e.extra, []::VARCHAR[])) AS column_name, coalesce(m.missing",
 ) + ") GROUP BY ALL"
+
+# Files whose header line and record texts, in record order, equal another file's.
+IDENTICAL_FILES = FILE_CATALOG_CTE + """,
+content AS (
+    SELECT n.file_id, n.header AS head,
+           coalesce(list(r.text ORDER BY r.record_no) FILTER (WHERE r.record_no IS NOT NULL), []) AS body
+    FROM named n LEFT JOIN file_records r USING (file_id)
+    WHERE n.readable AND n.header IS NOT NULL
+    GROUP BY n.file_id, n.header
+),
+groups AS (SELECT file_id, min(file_id) OVER (PARTITION BY head, body) AS group_first,
+                  count(*) OVER (PARTITION BY head, body) AS copies FROM content)
+SELECT file_id, group_first, copies::BIGINT AS copies FROM groups WHERE copies > 1"""

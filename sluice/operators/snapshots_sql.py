@@ -161,3 +161,78 @@ SELECT * FROM (
 RANGE_OFFENDERS = STACKED_SNAPSHOT_ROWS_CTE + """
 SELECT overall, count(*)::BIGINT AS rows FROM history
 WHERE overall IS NULL OR overall NOT BETWEEN 1 AND 99 GROUP BY 1"""
+
+_CHECK_COUNTS = STACKED_SNAPSHOT_ROWS_CTE + """,
+n AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE sofifa_id IS NULL) AS n_id,
+             count(*) FILTER (WHERE short_name IS NULL) AS n_name,
+             count(*) FILTER (WHERE fifa_year IS NULL) AS n_year,
+             count(*) FILTER (WHERE overall IS NULL OR overall NOT BETWEEN 1 AND 99) AS n_range,
+             count(*) FILTER (WHERE age <= 0) AS n_age
+      FROM history)
+"""
+
+NOT_EMPTY_CHECK = _CHECK_COUNTS + """
+SELECT 'not_empty' AS rule, NULL::VARCHAR AS column_name, n::BIGINT AS observed, n > 0 AS passed FROM n"""
+
+MIN_ROWS_CHECK = _CHECK_COUNTS + """
+SELECT 'min_rows' AS rule, NULL::VARCHAR AS column_name, n::BIGINT AS observed, n >= 50000 AS passed FROM n"""
+
+REQUIRED_COLUMNS_CHECK = """
+SELECT 'required' AS rule, c AS column_name, 0::BIGINT AS observed, true AS passed
+FROM unnest(['sofifa_id', 'short_name', 'fifa_year', 'overall', 'age']) t(c)"""
+
+NOT_NULL_CHECK = _CHECK_COUNTS + """
+SELECT 'not_null' AS rule, 'sofifa_id' AS column_name, n_id::BIGINT AS observed, n_id = 0 AS passed FROM n
+UNION ALL SELECT 'not_null', 'short_name', n_name, n_name = 0 FROM n
+UNION ALL SELECT 'not_null', 'fifa_year', n_year, n_year = 0 FROM n"""
+
+RANGE_CHECK = _CHECK_COUNTS + """
+SELECT 'range' AS rule, 'overall' AS column_name, n_range::BIGINT AS observed, n_range = 0 AS passed FROM n"""
+
+POSITIVE_CHECK = _CHECK_COUNTS + """
+SELECT 'positive' AS rule, 'age' AS column_name, n_age::BIGINT AS observed, n_age = 0 AS passed FROM n"""
+
+RENAMED_HEADER_COLUMNS = STACKED_SNAPSHOT_ROWS_CTE + """
+SELECT file_id, CAST(generate_subscripts(names, 1) AS INTEGER) AS position, unnest(names) AS column_name,
+       unnest(rn) AS renamed
+FROM renamed WHERE names IS NOT NULL"""
+
+_TARGETS = "['sofifa_id', 'short_name', 'overall', 'potential', 'value_eur', 'wage_eur', 'age', 'club_name', " \
+           "'nationality_name']"
+
+TARGETS_PRESENT = STACKED_SNAPSHOT_ROWS_CTE + f"""
+SELECT file_id,
+       list_filter({_TARGETS}, lambda t: list_contains(rn, t)) AS present,
+       list_filter(rn, lambda c: NOT list_contains({_TARGETS}, c)) AS dropped
+FROM renamed WHERE names IS NOT NULL"""
+
+KEYED_FILES = STACKED_SNAPSHOT_ROWS_CTE + """
+SELECT file_id, file_name, coalesce(list_contains(rn, 'sofifa_id'), false) AS kept FROM renamed"""
+
+PADDED_TARGETS = STACKED_SNAPSHOT_ROWS_CTE + f"""
+SELECT file_id, list_filter({_TARGETS}, lambda t: NOT list_contains(rn, t)) AS padded FROM kept_files"""
+
+SNAPSHOT_FOLDER_RECORDS = r"""
+WITH f AS (
+    SELECT file_id, folder, file_name,
+           list_transform(
+               regexp_extract_all(',' || regexp_replace(header, '^\x{FEFF}', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END
+           ) AS header
+    FROM landed_files
+    WHERE starts_with(folder, 'raw/players/') AND on_disk AND coalesce(size_bytes > 0, true)
+      AND ends_with(file_name, '.csv')
+)
+SELECT f.file_id, f.folder, f.file_name, r.record_no, f.header,
+       list_transform(
+           regexp_extract_all(',' || r.text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN list_contains(['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
+                                              '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a',
+                                              'nan', 'null'],
+                                             CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
+                                                  THEN replace(x[2:-2], '""', '"') ELSE x END) THEN NULL
+                          WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END
+       ) AS fields
+FROM file_records r JOIN f USING (file_id)
+WHERE r.text <> ''"""

@@ -56,6 +56,18 @@ REFERENCE_SQL = {
     "load_match_events": us.LOADED_MATCH_EVENTS,
     "load_club_registry": us.LOADED_CLUB_REGISTRY,
     "load_stadiums": us.LOADED_STADIUMS,
+    "check_not_empty": ss.NOT_EMPTY_CHECK,
+    "check_min_rows": ss.MIN_ROWS_CHECK,
+    "check_required_columns": ss.REQUIRED_COLUMNS_CHECK,
+    "check_not_null": ss.NOT_NULL_CHECK,
+    "check_range": ss.RANGE_CHECK,
+    "check_positive": ss.POSITIVE_CHECK,
+    "rename_aliases": ss.RENAMED_HEADER_COLUMNS,
+    "project_targets": ss.TARGETS_PRESENT,
+    "skip_keyless_files": ss.KEYED_FILES,
+    "pad_missing_columns": ss.PADDED_TARGETS,
+    "csv_folder_scan": ss.SNAPSHOT_FOLDER_RECORDS,
+    "duplicate_files": fs.IDENTICAL_FILES,
 }
 
 
