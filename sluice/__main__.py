@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m sluice JOB TABLES_DIR [--output PATH] [--show N]
+    python -m sluice land CSV_ROOT TABLES_DIR
 
 The job's result is written as Parquet to ``--output`` or its first rows
 are printed.  ``python -m sluice --list`` names every job.
@@ -33,6 +34,13 @@ def main(argv: list[str] | None = None) -> int:
     if a.list or not a.job:
         print("\n".join(job_names()))
         return 0
+    if a.job == "land":
+        from sluice.sources.files import land_folder, write_landing
+
+        if not a.tables_dir or not a.output:
+            p.error("land needs CSV_ROOT and --output TABLES_DIR")
+        write_landing(land_folder(local_session(cores=a.cores), a.tables_dir), a.output)
+        return 0
     if a.job not in job_names() or not a.tables_dir:
         p.error(f"unknown job {a.job!r} or missing TABLES_DIR")
     spark = local_session(cores=a.cores)
