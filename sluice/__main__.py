@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m sluice JOB TABLES_DIR [--output PATH] [--show N]
-    python -m sluice land CSV_ROOT TABLES_DIR
+    python -m sluice land CSV_ROOT --output TABLES_DIR
 
 The job's result is written as Parquet to ``--output`` or its first rows
 are printed.  ``python -m sluice --list`` names every job.

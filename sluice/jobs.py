@@ -21,6 +21,7 @@ from sluice.operators import quality as Q
 from sluice.operators import records as R
 from sluice.operators import schema as Sc
 from sluice.operators import snapshots as S
+from sluice.operators import sniffing as Sn
 from sluice.operators import uploads as U
 from sluice.plans import load as L
 from sluice.plans.publish import gated_publish as run_gated_publish
@@ -392,3 +393,15 @@ def duplicate_record_census(spark, tables_dir):
 def duplicate_files(spark, tables_dir):
     land = _landing(spark, tables_dir)
     return P.duplicate_files(land.landed_files, land.file_records)
+
+
+# -------------------------------------------------------- sample-based guesses
+
+def sniff_dialect_from_sample(spark, tables_dir):
+    land = _landing(spark, tables_dir)
+    return Sn.sniff_dialect_from_sample(land.landed_files, land.file_records)
+
+
+def free_form_date_inference(spark, tables_dir):
+    land = _landing(spark, tables_dir)
+    return Sn.free_form_date_inference(land.landed_files, land.file_records)

@@ -1,0 +1,121 @@
+"""Sample-based dialect sniffing and free-form date promotion.
+
+Both reproduce what a single-file loader decides from the start of a file,
+as Spark jobs: the samples are built with rank-limited windows (a partial
+group limit before the shuffle, so a huge file sends only its first rows),
+and Python runs only on the bounded samples, in Arrow batches.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sluice.functions.csvtext import strip_bom
+from sluice.operators.files import file_catalog
+from sluice.operators.records import readable_with_header
+from sluice.operators.schema import column_values, first_records, header_columns, infer_schema
+
+SAMPLE_CHARS = 2048
+DIALECT_SCHEMA = T.StructType([
+    T.StructField("delimiter", T.StringType()),
+    T.StructField("quote", T.StringType()),
+    T.StructField("doublequote", T.BooleanType()),
+    T.StructField("skipinitialspace", T.BooleanType()),
+    T.StructField("fallback", T.BooleanType()),
+])
+
+
+def file_samples(landed_files: DataFrame, file_records: DataFrame, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """The first ``chars`` characters of each readable file with a header.
+
+    The text is the header (byte-order mark dropped) and the records in
+    order, each followed by the file's line ending.
+    """
+    files = readable_with_header(file_catalog(landed_files)).select(
+        "file_id", F.col("header"),
+        F.when(F.col("line_ending") == "CRLF", F.lit("\r\n")).otherwise(F.lit("\n")).alias("eol"),
+    )
+    # Every record adds at least its line ending, so no more than `chars` records can matter.
+    recs = first_records(file_records.select("file_id", "record_no", "text"), chars)
+    recs = recs.join(files.select("file_id", "eol"), "file_id")
+    w = Window.partitionBy("file_id").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
+    recs = recs.withColumn("before", F.coalesce(F.sum(F.length("text") + F.length("eol")).over(w), F.lit(0)))
+    body = recs.where(F.col("before") < chars).groupBy("file_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("record_no", F.concat("text", "eol").alias("line")))),
+                                 lambda s: s.getField("line")), "").alias("body")
+    )
+    sample = F.concat(strip_bom(F.col("header")), F.col("eol"), F.coalesce(F.col("body"), F.lit("")))
+    return files.join(body, "file_id", "left").select("file_id", F.substring(sample, 1, chars).alias("sample"))
+
+
+def sniff_dialect_from_sample(landed_files: DataFrame, file_records: DataFrame,
+                              chars: int = SAMPLE_CHARS) -> DataFrame:
+    """Dialect guessed from each file's first ``chars`` characters, or the default one.
+
+    The sniffer runs in a pandas UDF over the bounded samples; it is defined
+    here, self-contained, so executors need nothing of this package.
+    """
+    def sniff(samples: pd.Series) -> pd.DataFrame:
+        import csv as csv_module
+
+        rows = []
+        for text in samples:
+            try:
+                d = csv_module.Sniffer().sniff(text)
+                rows.append((d.delimiter, d.quotechar, bool(d.doublequote), bool(d.skipinitialspace), False))
+            except csv_module.Error:
+                ex = csv_module.excel
+                rows.append((ex.delimiter, ex.quotechar, bool(ex.doublequote), bool(ex.skipinitialspace), True))
+        return pd.DataFrame(rows, columns=["delimiter", "quote", "doublequote", "skipinitialspace", "fallback"])
+
+    sniff_udf = F.pandas_udf(sniff, DIALECT_SCHEMA)
+    return file_samples(landed_files, file_records, chars).select(
+        "file_id", sniff_udf(F.col("sample")).alias("d")
+    ).select("file_id", "d.*")
+
+
+PROMOTION_SCHEMA = "file_id bigint, position int, parsed boolean, zone_aware boolean, sampled bigint"
+
+
+def free_form_date_inference(landed_files: DataFrame, file_records: DataFrame, sample_rows: int = 500) -> DataFrame:
+    """Text columns whose sampled values a free-form date parser reads as dates.
+
+    Text columns are those whose first ``sample_rows`` values are not all
+    integers, decimals or booleans.  A column is promoted to ``timestamp``
+    when every sampled value parses and carries no UTC offset; offsets make
+    it ``string``, as zone-aware dates have no column type here.
+    """
+    def promote(pdf: pd.DataFrame) -> pd.DataFrame:
+        import warnings
+
+        values = pdf["value"].dropna()
+        parsed, aware = False, False
+        if len(values):
+            try:
+                with warnings.catch_warnings():
+                    # Element-wise parsing of mixed formats is the point here.
+                    warnings.simplefilter("ignore", UserWarning)
+                    ts = pd.to_datetime(values)
+                parsed = True
+                aware = getattr(ts.dt, "tz", None) is not None
+            except (ValueError, TypeError, OverflowError):
+                parsed = False
+        return pd.DataFrame({
+            "file_id": [int(pdf["file_id"].iloc[0])], "position": [int(pdf["position"].iloc[0])],
+            "parsed": [parsed], "zone_aware": [aware], "sampled": [len(values)],
+        })
+
+    files = readable_with_header(file_catalog(landed_files))
+    types = infer_schema(landed_files, file_records, sample_rows=sample_rows)
+    text_cols = types.where(F.col("data_type").isin("timestamp", "string")).select("file_id", "position")
+    values = column_values(first_records(file_records, sample_rows), files).join(text_cols, ["file_id", "position"])
+    parsed = values.groupBy("file_id", "position").applyInPandas(promote, PROMOTION_SCHEMA)
+    names = header_columns(files)
+    return names.join(text_cols, ["file_id", "position"]).join(parsed, ["file_id", "position"], "left").select(
+        "file_id", "position", "column_name",
+        F.coalesce(F.col("parsed"), F.lit(False)).alias("parsed"),
+        F.when(F.col("parsed") & ~F.col("zone_aware"), F.lit("timestamp")).otherwise(F.lit("string")).alias("data_type"),
+    )

@@ -1,0 +1,31 @@
+from sluice.operators import sniffing as Sn
+from tests.landing import landing
+
+
+def test_sniffer_reads_the_sample_and_falls_back(spark):
+    z = landing(spark, [
+        (1, "inbox/a", "a.csv", "a", "id;name;city", ["1;Ann;Oslo", "2;Bo;Rome", "3;Cy;Lima"]),
+        (2, "inbox/a", "b.csv", "a", "id,name", ["1,\"Ann, A\"", "2,Bo"]),
+        (3, "inbox/a", "c.csv", "a", "single", ["x", "y"]),
+    ])
+    got = {r.file_id: (r.delimiter, r.fallback) for r in Sn.sniff_dialect_from_sample(z.landed_files, z.file_records).collect()}
+    assert got[1] == (";", False)
+    assert got[2] == (",", False)
+    assert got[3] == (",", True)
+
+
+def test_sample_is_cut_at_the_character_limit(spark):
+    texts = ["x" * 100] * 50
+    z = landing(spark, [(1, "inbox/a", "a.csv", "a", "h", texts)])
+    sample = Sn.file_samples(z.landed_files, z.file_records, chars=250).first().sample
+    assert sample == ("h\n" + "x" * 100 + "\n" + "x" * 100 + "\n" + "x" * 100)[:250]
+
+
+def test_free_form_dates(spark):
+    z = landing(spark, [(1, "inbox/a", "a.csv", "a", "d,t,z,n", [
+        "2020-01-01,soon,2020-01-01T01:00:00+02:00,1",
+        "2020-02-03,later,2020-01-02T01:00:00+02:00,2",
+    ])])
+    got = {r.column_name: (r.parsed, r.data_type)
+           for r in Sn.free_form_date_inference(z.landed_files, z.file_records).collect()}
+    assert got == {"d": (True, "timestamp"), "t": (False, "string"), "z": (True, "string")}
