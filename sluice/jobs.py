@@ -137,6 +137,10 @@ def pad_missing_columns(spark, tables_dir):
     return S.pad_missing_columns(_landing(spark, tables_dir).landed_files)
 
 
+def header_drift(spark, tables_dir):
+    return S.header_drift(_landing(spark, tables_dir).landed_files)
+
+
 def union_by_name(spark, tables_dir):
     land = _landing(spark, tables_dir)
     return S.union_by_name(land.landed_files, land.file_records)

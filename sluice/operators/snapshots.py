@@ -393,3 +393,28 @@ def table_shape(history: DataFrame) -> DataFrame:
     return history.agg(F.count(F.lit(1)).alias("total_rows")).select(
         "total_rows", F.lit(len(history.columns)).cast("bigint").alias("total_columns")
     )
+
+
+def header_drift(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """How each snapshot feed's header changes from one season's file to the next.
+
+    One row per kept snapshot file: its feed folder, season, the renamed
+    columns it adds and drops against the feed's previous file (by season,
+    then file name), and whether its column order differs although the
+    column set is the same.  Works on file metadata only.
+    """
+    p = spec.period_column
+    layout = kept_layout(landed_files, spec, check=False)
+    w = Window.partitionBy("folder").orderBy(F.col(p).asc_nulls_last(), "file_name")
+    prev = F.lag("renamed").over(w)
+    with_prev = layout.select("file_id", "folder", "file_name", p, "renamed", prev.alias("previous"))
+    empty = F.array().cast("array<string>")
+    return with_prev.select(
+        "file_id", "folder", "file_name", p,
+        F.coalesce(F.array_except("renamed", "previous"), empty).alias("added"),
+        F.coalesce(F.array_except("previous", "renamed"), empty).alias("dropped"),
+        F.coalesce(
+            (F.array_sort("renamed") == F.array_sort("previous")) & (F.col("renamed") != F.col("previous")),
+            F.lit(False),
+        ).alias("reordered"),
+    )
