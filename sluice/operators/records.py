@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.csvtext import NULL_TOKENS, field_value, header_names, null_if_token, split_raw, unquote
+from sluice.functions.csvtext import NULL_TOKENS, header_names, null_if_token, split_raw, unquote
 from sluice.functions.joins import join_small
 from sluice.operators.files import file_catalog
 
@@ -23,17 +23,17 @@ def parsed_records(file_records: DataFrame, files: DataFrame, delimiter: str | N
     ``files`` is a (filtered) :func:`file_catalog`; all of its columns are
     carried along.  Adds ``raw`` (fields with quotes kept), ``n_fields`` and
     ``n_names`` (header width).  ``delimiter`` forces one delimiter for all
-    files instead of each file's detected one.
+    files instead of each file's detected one; the records are then split
+    before the join, so a filter on the field count never re-runs the split.
     """
     recs = file_records.where(F.col("text") != "").select("file_id", "record_no", "text")
-    joined = join_small(recs, files, "file_id")
-    delim = F.lit(delimiter) if delimiter is not None else F.col("delimiter")
-    raw = split_raw(F.col("text"), delimiter if delimiter is not None else delim)
-    return (
-        joined.withColumn("raw", raw)
-        .withColumn("n_fields", F.size("raw"))
-        .withColumn("n_names", F.size("names"))
-    )
+    if delimiter is not None:
+        recs = recs.withColumn("raw", split_raw(F.col("text"), delimiter))
+        joined = join_small(recs, files, "file_id")
+    else:
+        joined = join_small(recs, files, "file_id")
+        joined = joined.withColumn("raw", split_raw(F.col("text"), F.col("delimiter")))
+    return joined.withColumn("n_fields", F.size("raw")).withColumn("n_names", F.size("names"))
 
 
 def readable_with_header(catalog: DataFrame) -> DataFrame:
@@ -44,20 +44,23 @@ def csv_scan(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
     """One row per field of every non-blank record of every readable file.
 
     Positions run to the longer of the record and the header: surplus fields
-    get a null ``column_name``, missing ones a null ``value``.
+    get a null ``column_name``, missing ones a null ``value``.  Fields and
+    names are zipped and exploded together, so no exploded row carries the
+    whole record.
     """
     files = readable_with_header(file_catalog(landed_files)).select("file_id", "delimiter", "names")
     recs = parsed_records(file_records, files)
     width = F.greatest(F.col("n_fields"), F.col("n_names"))
-    return (
-        recs.select("file_id", "record_no", "raw", "names", F.explode(F.sequence(F.lit(1), width)).alias("position"))
-        .select(
-            "file_id",
-            "record_no",
-            F.col("position").cast("int").alias("position"),
-            F.get(F.col("names"), F.col("position") - 1).alias("column_name"),
-            field_value(F.col("raw"), F.col("position")).alias("value"),
-        )
+    pad = F.lit(None).cast("string")
+    zipped = (
+        recs.withColumn("field", F.concat("raw", F.array_repeat(pad, width - F.col("n_fields"))))
+        .withColumn("name", F.concat("names", F.array_repeat(pad, width - F.col("n_names"))))
+        .select("file_id", "record_no", F.posexplode(F.arrays_zip("field", "name")).alias("pos", "z"))
+    )
+    return zipped.select(
+        "file_id", "record_no", (F.col("pos") + 1).cast("int").alias("position"),
+        F.col("z.name").alias("column_name"),
+        null_if_token(unquote(F.col("z.field"))).alias("value"),
     )
 
 
@@ -66,16 +69,13 @@ def raw_field_texts(landed_files: DataFrame, file_records: DataFrame) -> DataFra
     files = readable_with_header(file_catalog(landed_files)).select("file_id", "delimiter", "names")
     recs = parsed_records(file_records, files)
     width = F.least(F.col("n_fields"), F.col("n_names"))
-    return (
-        recs.select("file_id", "record_no", "raw", "names", F.explode(F.sequence(F.lit(1), width)).alias("position"))
-        .where(F.col("position") >= 1)
-        .select(
-            "file_id",
-            "record_no",
-            F.col("position").cast("int").alias("position"),
-            F.get(F.col("names"), F.col("position") - 1).alias("column_name"),
-            unquote(F.get(F.col("raw"), F.col("position") - 1)).alias("text"),
-        )
+    zipped = (
+        recs.withColumn("field", F.slice("raw", 1, width)).withColumn("name", F.slice("names", 1, width))
+        .select("file_id", "record_no", F.posexplode(F.arrays_zip("field", "name")).alias("pos", "z"))
+    )
+    return zipped.select(
+        "file_id", "record_no", (F.col("pos") + 1).cast("int").alias("position"),
+        F.col("z.name").alias("column_name"), unquote(F.col("z.field")).alias("text"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import typing as ty
-from sluice.functions.csvtext import field_value
+from sluice.functions.csvtext import null_if_token, unquote
 from sluice.functions.joins import join_small
 from sluice.operators.files import csv_header_scan, file_catalog
 from sluice.operators.records import parsed_records, readable_with_header
@@ -87,13 +87,14 @@ def column_values(file_records: DataFrame, files: DataFrame) -> DataFrame:
     Records with more fields than the header are skipped.
     """
     recs = parsed_records(file_records, files.select("file_id", "delimiter", "names"))
-    recs = recs.where(F.col("n_fields") <= F.col("n_names"))
-    return (
-        recs.select("file_id", "raw", F.explode(F.sequence(F.lit(1), F.col("n_fields"))).alias("position"))
-        .select("file_id", F.col("position").cast("int").alias("position"),
-                field_value(F.col("raw"), F.col("position")).alias("value"))
-        .where(F.col("value").isNotNull())
-    )
+    # Over-long records explode to nothing; no filter refers to the split, so
+    # none is pushed below it to run it again.
+    fields = F.when(F.col("n_fields") <= F.col("n_names"), F.col("raw"))
+    cells = recs.select("file_id", F.posexplode_outer(fields).alias("pos", "field"))
+    return cells.select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("position"),
+        null_if_token(unquote(F.col("field"))).alias("value"),
+    ).where(F.col("value").isNotNull())
 
 
 def first_records(file_records: DataFrame, n: int) -> DataFrame:

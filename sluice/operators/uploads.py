@@ -71,13 +71,10 @@ def inferred_table_columns(landed_files: DataFrame, file_records: DataFrame, tab
         F.min(F.struct("landed_at", "file_id", "pos")).alias("first_seen")
     )
     recs = parsed_records(file_records, files.select("file_id", "target_table", "delimiter", "nnames", "names"))
-    recs = recs.where(F.col("n_fields") <= F.col("n_names"))
-    values = recs.select(
-        "target_table", "nnames", "raw", F.explode(F.sequence(F.lit(1), F.col("n_fields"))).alias("position")
-    ).select(
-        "target_table",
-        F.get(F.col("nnames"), F.col("position") - 1).alias("column_name"),
-        null_if_token(unquote(F.get(F.col("raw"), F.col("position") - 1))).alias("value"),
+    zipped = recs.withColumn("field", F.col("raw")).withColumn("name", F.slice("nnames", 1, F.col("n_fields")))
+    cells = F.when(F.col("n_fields") <= F.col("n_names"), F.arrays_zip("field", "name"))
+    values = zipped.select("target_table", F.explode_outer(cells).alias("z")).select(
+        "target_table", F.col("z.name").alias("column_name"), null_if_token(unquote(F.col("z.field"))).alias("value"),
     ).where(F.col("value").isNotNull())
     counters = values.groupBy("target_table", "column_name").agg(*fit_counters(F.col("value")))
     ranked = order.join(counters, ["target_table", "column_name"], "left").fillna(0)
