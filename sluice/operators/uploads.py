@@ -211,8 +211,16 @@ def record_outcomes(judged: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(judged: DataFrame) -> DataFrame:
-    """Rejected records of non-refused files with every reason."""
-    return judged.where(F.col("outcome") == "rejected").select("file_id", "record_no", "target_table", "reasons")
+    """Rejected records of non-refused files with every reason.
+
+    Rejected records are picked by exploding a conditional one-element
+    array instead of a filter, which Spark would push below the judging
+    projection and so judge every record twice.
+    """
+    picked = F.when(F.col("outcome") == "rejected", F.array(F.col("reasons")))
+    return judged.select("file_id", "record_no", "target_table", F.explode_outer(picked).alias("r")).where(
+        F.col("r").isNotNull()
+    ).select("file_id", "record_no", "target_table", F.col("r").alias("reasons"))
 
 
 def typed_rows(judged: DataFrame, table: TargetTable) -> DataFrame:
