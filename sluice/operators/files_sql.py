@@ -3,7 +3,7 @@
 Complete queries over the views ``landed_files``, ``file_records``,
 ``target_columns`` and ``load_commits``, restating the rules of the file
 catalog, header parsing and field splitting independently of the Spark
-code, as its test oracle.
+code, as a test of it.
 """
 
 # Per-file catalog: status, readability, detected delimiter and header names.

@@ -3,7 +3,7 @@
 Each constant is a complete query over the views ``landed_files`` and
 ``file_records``; the shared part is the typed stack of snapshot rows.
 They restate the consolidation rules independently of the Spark code and
-serve as its test oracle.
+serve as a test of it.
 """
 
 # Parse each kept snapshot file's header and records, rename, type, tag the season.

@@ -4,7 +4,7 @@ Complete queries over ``landed_files``, ``file_records``, ``target_columns``
 and ``load_commits``.  Unlike the Spark code, which judges a record in one
 projection over per-table arrays, this SQL explodes records into
 (record, target column) pairs and aggregates the reasons back, restating
-the rules independently as a test oracle.
+the rules independently as a test of it.
 """
 
 from sluice.operators.files_sql import FILE_CATALOG_CTE, NULL_TOKENS_LIST
@@ -276,7 +276,7 @@ def _loaded(table: str, columns: list[tuple[str, str]]) -> str:
 SELECT {cols} FROM kept_cells WHERE target_table = '{table}' GROUP BY file_id, record_no"""
 
 
-# Output columns of each loaded table (as its contract states them).
+# Output columns of each loaded table, in target position order.
 LOADED_TRANSFERS = _loaded("transfers", [
     ("transfer_id", "long"), ("player_id", "long"), ("from_club", "string"), ("to_club", "string"),
     ("fee_eur", "double"), ("agreed_at", "timestamp"), ("loan", "boolean")])

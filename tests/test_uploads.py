@@ -91,3 +91,29 @@ def test_infer_schema_first_records_only(spark):
     full = Sc.infer_schema(z.landed_files, z.file_records).first().data_type
     sampled = Sc.infer_schema(z.landed_files, z.file_records, sample_rows=500).first().data_type
     assert (full, sampled) == ("string", "long")
+
+
+def test_single_file_load_fails_before_writing(spark):
+    import pytest
+
+    from sluice.plans.single import LoadRefused, load_csv_file
+    from sluice.session import work_folder
+
+    z = landing(spark, [
+        (1, "inbox/payments", "p.csv", "payments", "id,amount,note", ROWS),
+        (2, "inbox/payments", "short.csv", "payments", "id,amount", ["1,2"]),
+        (3, "inbox/payments", "empty.csv", "payments", None, []),
+        (4, "inbox/newtable", "n.csv", "newtable", "a,b", ["1,x", "2,y"]),
+    ], TARGET)
+    out = work_folder(spark, "test_single")
+    for fid, msg in ((2, "lacks required"), (3, "empty"), (9, "not listed")):
+        with pytest.raises(LoadRefused, match=msg):
+            load_csv_file(spark, z.landed_files, z.file_records, z.target_columns, fid,
+                          f"{out}/wh", f"{out}/stage{fid}")
+    got = {r.record_no: r.outcome for r in load_csv_file(
+        spark, z.landed_files, z.file_records, z.target_columns, 1, f"{out}/wh", f"{out}/stage1").collect()}
+    assert got == {1: "kept", 2: "rejected", 3: "rejected", 4: "kept", 5: "rejected", 6: "kept", 7: "rejected",
+                   9: "kept"}
+    created = load_csv_file(spark, z.landed_files, z.file_records, z.target_columns, 4, f"{out}/wh", f"{out}/stage4")
+    assert {r.outcome for r in created.collect()} == {"kept"}
+    assert spark.read.parquet(f"{out}/wh/newtable").dtypes == [("a", "bigint"), ("b", "string")]
