@@ -38,6 +38,6 @@ def late_uploads(landed_files: DataFrame, load_commits: DataFrame) -> DataFrame:
     pending = uploads.join(committed, "file_id", "left_anti")
     if latest is None:
         return pending.where(F.lit(False)).select("file_id", "target_table", F.col("landed_at").cast("timestamp_ntz"))
-    return pending.where(F.col("landed_at") < F.lit(latest).cast("timestamp_ntz")).select(
+    return pending.where(F.col("landed_at") < F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz")).select(
         "file_id", "target_table", F.col("landed_at").cast("timestamp_ntz").alias("landed_at")
     )

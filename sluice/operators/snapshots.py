@@ -153,18 +153,20 @@ def kept_layout(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, chec
     """Layout rows of kept files; warns for each skipped file and fails when none is kept."""
     layout = snapshot_layout(landed_files, spec)
     if check:
-        summary = layout.groupBy("kept").agg(
-            F.count(F.lit(1)).alias("n"),
+        # One small job over file metadata: kept count, skipped sample, collisions.
+        summary = layout.agg(
+            F.count_if("kept").alias("kept"),
+            F.count_if(~F.col("kept")).alias("skipped"),
             F.slice(F.sort_array(F.collect_list(F.when(~F.col("kept"), F.col("path")))), 1, 50).alias("sample"),
-        ).collect()
-        by_kept = {r.kept: r for r in summary}
-        if False in by_kept:
-            r = by_kept[False]
+            F.count_if(F.col("kept") & F.col("collides")).alias("colliding"),
+        ).first()
+        if summary.skipped:
             log.warning("skipping %d snapshot file(s) without a %r column, e.g. %s",
-                        r.n, spec.key_column, ", ".join(r.sample))
-        if True not in by_kept:
+                        summary.skipped, spec.key_column, ", ".join(summary.sample))
+        if not summary.kept:
             raise ValueError(f"no snapshot file with a {spec.key_column!r} column to consolidate")
-        report_collisions(layout.where("kept"), spec, raise_error=True)
+        if summary.colliding:
+            report_collisions(layout.where("kept"), spec, raise_error=True)
     return layout.where("kept")
 
 

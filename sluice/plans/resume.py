@@ -35,7 +35,7 @@ def resume_after_stop(spark: SparkSession, landed_files: DataFrame, file_records
     new = pending.select(
         F.lit(last + 1).cast("bigint").alias("batch_id"),
         "file_id",
-        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("committed_at"),
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
     )
     load_commits.select("batch_id", "file_id", "committed_at").unionByName(new).write.mode("overwrite").parquet(
         f"{warehouse.rstrip('/')}/{COMMITS_TABLE}"
