@@ -236,3 +236,17 @@ SELECT f.file_id, f.folder, f.file_name, r.record_no, f.header,
        ) AS fields
 FROM file_records r JOIN f USING (file_id)
 WHERE r.text <> ''"""
+
+HEADER_CHANGES = STACKED_SNAPSHOT_ROWS_CTE + """,
+ordered AS (
+    SELECT file_id, folder, file_name, fifa_year, rn,
+           lag(rn) OVER (PARTITION BY folder ORDER BY fifa_year NULLS LAST, file_name) AS prev
+    FROM kept_files
+)
+SELECT file_id, folder, file_name, fifa_year,
+       coalesce(list_filter(rn, lambda c, i: NOT list_contains(prev, c) AND list_position(rn, c) = i), [])
+           AS added,
+       coalesce(list_filter(prev, lambda c, i: NOT list_contains(rn, c) AND list_position(prev, c) = i), [])
+           AS dropped,
+       coalesce(list_sort(rn) = list_sort(prev) AND rn <> prev, false) AS reordered
+FROM ordered"""

@@ -68,6 +68,7 @@ REFERENCE_SQL = {
     "pad_missing_columns": ss.PADDED_TARGETS,
     "csv_folder_scan": ss.SNAPSHOT_FOLDER_RECORDS,
     "duplicate_files": fs.IDENTICAL_FILES,
+    "header_drift": ss.HEADER_CHANGES,
 }
 
 
