@@ -42,14 +42,20 @@ def normalize_columns(landed_files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- inference
 
 def fit_counters(value: Column) -> list[Column]:
-    """Aggregates counting values and their fits to each type and layout."""
+    """Aggregates counting values and their fits to each type and layout.
+
+    Every long also fits the number pattern, and nothing that fits it can be
+    a boolean or a date, so the boolean and layout tests run only on the
+    other values: the counts are the same with far fewer regex matches.
+    """
+    number = ty.fits_double(value)
     counters = [
         F.count(value).alias("n_values"),
-        F.count_if(ty.fits_long(value)).alias("n_long"),
-        F.count_if(ty.fits_double(value)).alias("n_double"),
-        F.count_if(ty.fits_boolean(value)).alias("n_boolean"),
+        F.count_if(number & ty.fits_long(value)).alias("n_long"),
+        F.count_if(number).alias("n_double"),
+        F.count_if(F.when(~number, ty.fits_boolean(value)).otherwise(F.lit(False))).alias("n_boolean"),
     ]
-    counters += [F.count_if(ty.fits_layout(value, lay)).alias(f"n_layout_{i}")
+    counters += [F.count_if(F.when(~number, ty.fits_layout(value, lay)).otherwise(F.lit(False))).alias(f"n_layout_{i}")
                  for i, lay in enumerate(ty.TIMESTAMP_LAYOUTS)]
     return counters
 
