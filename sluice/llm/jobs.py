@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import chat, packing, quality_rules, resharding, tokens
+from sluice.llm import (
+    chat, fingerprints, near_duplicates, packing, quality_classifier, quality_rules, resharding, tokens,
+)
+from sluice.llm.storage import written
 from sluice.session import work_folder
 
 
@@ -23,11 +26,38 @@ def _crc32(text: Column) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash and the smallest document its near-duplicate links reach."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, radius=4, shingle=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation that is no snapshot of a longer one, rendered for training."""
     return chat.format_chats(_table(spark, tables_dir, "conversations"))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.QualityModel:
+    """The classifier fitted on labelled documents that are not held out."""
+    labels = _table(spark, tables_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "quality")
+    texts = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_classifier.train(texts.join(labels, "doc_id"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    score = quality_classifier.score(F.col("text"), quality_model(spark, tables_dir), spark)
+    return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -47,6 +77,16 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
+def edited_text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, how alike they are, and how many others are near."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = fingerprints.with_near_counts(written(fingerprints.edit_stability(docs), "edited-prints"), radius=6)
+    return found.select("doc_id", "n_chars", "edited_sha256",
+                        fingerprints.as_hex(F.col("f0"), F.col("f1")).alias("fingerprint"),
+                        fingerprints.as_hex(F.col("e0"), F.col("e1")).alias("edited_fingerprint"), "near_edited", "near_next",
+                        "n_near")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document's text and whether it passes the adaptive quality rules."""
     docs = _table(spark, tables_dir, "documents")

@@ -105,19 +105,17 @@ def adaptive_limits(measured: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES
     own = written(measured.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *sketches), "quality-sketches")
     lang = own.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    every = own.groupBy().agg(*merged)
+    every = own.agg(*merged).first()  # one row of sketches
 
     def named(df: DataFrame, prefix: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
 
-    # Languages are few, all rows are one: both are small beside the groups.
     groups = own.join(named(lang, "lang"), F.col("lang").eqNullSafe(F.col("lang_lang")), "left")
-    groups = groups.join(F.broadcast(named(every, "every")), F.lit(True), "left")
 
     def limits(rule: AdaptiveRule) -> list[Column]:
         sketch = (F.when(F.col("n") >= least_rows, F.col(rule.name))
                   .when(F.col("lang_n") >= least_rows, F.col(f"lang_{rule.name}"))
-                  .otherwise(F.col(f"every_{rule.name}")))
+                  .otherwise(F.lit(every[rule.name]).cast("binary")))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         slack = rule.reach * F.greatest(high - low, F.lit(rule.least_spread))
         floor = low - slack if rule.two_sided else F.lit(float("-inf"))
