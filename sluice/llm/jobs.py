@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    chat, fingerprints, near_duplicates, packing, quality_classifier, quality_rules, resharding, tokens,
+    chat, fingerprints, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages,
+    resharding, tokens,
 )
+from sluice.llm.columns import words
 from sluice.llm.storage import written
 from sluice.session import work_folder
 
@@ -47,7 +49,7 @@ def quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.Qu
     """The classifier fitted on labelled documents that are not held out."""
     labels = _table(spark, tables_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "quality")
     texts = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality_classifier.train(texts.join(labels, "doc_id"))
+    return quality_classifier.train(texts, labels)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +98,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judged(measured).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeated_passages(docs)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
     pieces = packing.pack(_table(spark, tables_dir, "documents"),

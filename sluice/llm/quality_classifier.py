@@ -112,14 +112,19 @@ def dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(samples)[-DICTIONARY_BYTES:]
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality") -> QualityModel:
-    """Fit on rows with a text and a 0/1 label; at most ``sample_rows`` of each class reach the driver."""
-    texts: dict[int, list[bytes]] = {}
-    for label in (0, 1):
-        rows = labelled.where(F.col(label_col) == label).select(
-            F.xxhash64(id_col).alias("h"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-        texts[label] = [bytes(r.text) for r in rows.orderBy("h", "text").limit(sample_rows).collect()]
+    """Fit on the texts of ``docs`` that ``labels`` (id, 0/1 label) covers.
+
+    The sample is drawn among the labels, so only its texts (at most
+    ``sample_rows`` of each class) are looked up and reach the driver.
+    """
+    picked = [labels.where(F.col(label_col) == label).select(F.col(id_col), F.lit(label).alias("label"))
+              .orderBy(F.xxhash64(id_col), id_col).limit(sample_rows) for label in (0, 1)]
+    rows = docs.select(id_col, F.coalesce(text_col, F.lit("")).cast("binary").alias("text")).join(
+        F.broadcast(picked[0].union(picked[1])), id_col).collect()
+    rows.sort(key=lambda r: (r[id_col], r.text))
+    texts = {label: [bytes(r.text) for r in rows if r.label == label] for label in (0, 1)}
 
     def dictionaries(fold: int | None) -> tuple[bytes, bytes]:
         """Of good and bad texts, without every other one if a fold is held back."""
