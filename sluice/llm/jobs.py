@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    chat, fingerprints, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages,
-    resharding, tokens,
+    chat, fingerprints, near_duplicates, packing, page_text, quality_classifier, quality_rules,
+    repeated_passages, resharding, tokens,
 )
 from sluice.llm.columns import words
 from sluice.llm.storage import written
@@ -98,6 +98,12 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judged(measured).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    found = page_text.main_text(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
