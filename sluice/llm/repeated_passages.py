@@ -8,9 +8,9 @@ removed.
    chosen by content alone, so that equal windows have equal markers.  A
    marker found in two documents confirms that something recurs there.
 2. The confirmed markers are compiled into Aho-Corasick automata, each for
-   a bounded share of them, and every document streams through each to
-   locate all their occurrences.  Windows without a confirmed marker are
-   unique and need no further look.
+   a bounded share of them, and the markers of every document stream through
+   each to locate all their occurrences.  Windows without a confirmed marker
+   are unique and need no further look.
 3. The located windows are compared by a 64-bit hash of their words: a window
    goes if the smallest document with that hash is not its own.
 4. Each document is rewritten once without the covered words.
@@ -45,12 +45,15 @@ from sluice.session import work_folder
 
 WINDOW = 13
 PHRASE = 4
-# A word is coded in 12 bits for the automata, a marker in 48.
+# A word is coded in 12 bits, a phrase in 48.
 CODE_BITS = 12
-# Markers per automaton: about 150 MB in each Python worker.
-MARKERS_PER_AUTOMATON = 600_000
+# Characters (of 64 each) that name a phrase in an automaton.  Two phrases
+# may share a name; that only costs a comparison.
+NAME_CHARS = 5
+# Markers per automaton: about 170 MB in each Python worker.
+MARKERS_PER_AUTOMATON = 1_600_000
 # Documents handled at once.
-BATCH = 2000
+BATCH = 1000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -72,10 +75,18 @@ def window_markers(found: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray,
         phrases = phrases << CODE_BITS | codes[j:j + n]
         letters += lengths[j:j + n]
     # Long words are rare, so the phrase with most letters marks the window.
+    # The lowest four bits keep the place, which a window of ten phrases fits.
+    place = np.arange(n)
     mixed = phrases.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    rank = np.minimum(letters, 63).astype(np.uint64) << np.uint64(58) | mixed >> np.uint64(6)
-    places = sliding_window_view(rank, WINDOW - PHRASE + 1).argmax(1)
-    return phrases, places + np.arange(len(places))
+    best = (np.minimum(letters, 63).astype(np.uint64) << np.uint64(58)
+            | mixed >> np.uint64(10) << np.uint64(4) | (place & 15).astype(np.uint64))
+    known, width = 1, WINDOW - PHRASE + 1
+    while known < width:
+        step = min(known, width - known)
+        best = np.maximum(best[:-step], best[step:])
+        known += step
+    first = place[:len(best)]
+    return phrases, first + ((best & np.uint64(15)).astype(np.int64) - first & 15)
 
 
 def window_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -115,36 +126,47 @@ def marker_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["marker", "low", "high"])
 
 
-def coded_line(codes: np.ndarray) -> str:
-    """Two characters per word code, from disjoint alphabets of 64, so that matches align with words."""
-    pairs = np.empty((len(codes), 2), np.uint8)
-    pairs[:, 0] = (codes >> 6) + 0x30
-    pairs[:, 1] = (codes & 63) + 0x80
-    return pairs.tobytes().decode("latin-1")
+def names(phrases: np.ndarray) -> np.ndarray:
+    """A 30-bit name of each phrase code."""
+    return (phrases.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - 6 * NAME_CHARS)).astype(np.uint32)
+
+
+def spelled(named: np.ndarray) -> str:
+    """Names as text.  First characters have an alphabet of their own, so matches never straddle names."""
+    out = np.empty((len(named), NAME_CHARS), np.uint8)
+    for j in range(NAME_CHARS):
+        out[:, j] = (named >> np.uint32(6 * j) & np.uint32(63)) + (0x30 if j == 0 else 0x80)
+    return out.tobytes().decode("latin-1")
 
 
 @lru_cache(maxsize=1)
 def automaton(markers: bytes):
-    """The Aho-Corasick automaton of packed markers."""
+    """The Aho-Corasick automaton of packed marker names."""
     import ahocorasick
 
-    shifts = np.arange(PHRASE - 1, -1, -1) * CODE_BITS
-    codes = np.frombuffer(markers, np.int64)[:, None] >> shifts & (1 << CODE_BITS) - 1
-    line = coded_line(codes.ravel())
+    line = spelled(np.frombuffer(markers, np.uint32))
     machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for i in range(0, len(line), 2 * PHRASE):
-        machine.add_word(line[i:i + 2 * PHRASE])
+    for i in range(0, len(line), NAME_CHARS):
+        machine.add_word(line[i:i + NAME_CHARS])
     machine.make_automaton()
     return machine
 
 
-def located_windows(hashes: np.ndarray, places: np.ndarray, machine) -> np.ndarray:
+def located_windows(phrases: np.ndarray, places: np.ndarray, machine) -> np.ndarray:
     """Starts of the windows whose marker the automaton finds."""
-    line = coded_line((hashes & np.uint64((1 << CODE_BITS) - 1)).astype(np.int64))
+    if not len(machine):
+        return np.zeros(0, np.int64)
+    changes = np.r_[True, places[1:] != places[:-1]]
+    line = spelled(names(phrases[places[changes]]))
     ends = np.fromiter((end for end, _ in machine.iter(line)), np.int64)
-    confirmed = np.zeros(len(hashes), bool)
-    confirmed[ends // 2 - PHRASE + 1] = True
-    return np.flatnonzero(confirmed[places])
+    confirmed = np.zeros(int(changes.sum()), bool)
+    confirmed[ends // NAME_CHARS] = True
+    return np.flatnonzero(confirmed[np.cumsum(changes) - 1])
+
+
+def packed_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([names(batch.column(0).to_numpy()).tobytes()])], names=["names"])
 
 
 def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -159,8 +181,7 @@ def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Itera
         for doc_id, text in docs:
             found, hashes = word_hashes(text)
             if len(found) >= WINDOW:
-                _, places = window_markers(found, hashes)
-                starts = located_windows(hashes, places, machine)
+                starts = located_windows(*window_markers(found, hashes), machine)
                 if len(starts):
                     parts.append((window_hashes(hashes)[starts], np.full(len(starts), doc_id), starts))
         if not parts:
@@ -215,12 +236,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     spans = texts.mapInArrow(marker_spans, "marker bigint, low bigint, high bigint")
     confirmed = written(spans.groupBy("marker").agg(F.min("low").alias("low"), F.max("high").alias("high")).where(
         "low < high").select("marker"), "confirmed-markers")
-    shards = -(-confirmed.count() // MARKERS_PER_AUTOMATON)
+    shards = max(-(-confirmed.count() // MARKERS_PER_AUTOMATON), 1)
     path = work_folder(spark, "located-windows")
     schema = "window bigint, doc_id bigint, first int, end int, known boolean"
-    for i in range(max(shards, 1)):
-        own = confirmed.where(F.pmod(F.xxhash64("marker"), F.lit(max(shards, 1))) == i).toPandas()
-        markers = spark.sparkContext.broadcast(np.sort(own["marker"].to_numpy(np.int64)).tobytes())
+    for i in range(shards):
+        # Four bytes a marker: some megabytes at a time pass through the driver.
+        own = confirmed.where(F.pmod(F.xxhash64("marker"), F.lit(shards)) == i).mapInArrow(packed_names, "names binary")
+        markers = spark.sparkContext.broadcast(b"".join(bytes(r.names) for r in own.collect()))
         located = texts.mapInArrow(lambda batches, m=markers: located_runs(batches, m), schema)
         located.write.mode("append").option("compression", "zstd").parquet(path)
         markers.destroy()
