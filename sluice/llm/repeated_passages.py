@@ -4,15 +4,16 @@ A passage repeats when a window of ``WINDOW`` consecutive words also starts
 in a document with a smaller id.  Every word that such a window covers is
 removed.
 
-1. Each window has a marker: the rarest-looking of its four-word phrases,
-   chosen by content alone, so that equal windows have equal markers.  A
-   marker found in two documents confirms that something recurs there.
+1. Exact copies are found by a hash of the text: all their words repeat.
+   Otherwise each window has a marker: the rarest-looking of its four-word
+   phrases, chosen by content alone, so that equal windows have equal
+   markers.  A marker in two different texts confirms that something recurs.
 2. The confirmed markers are compiled into Aho-Corasick automata, each for
    a bounded share of them, and the markers of every document stream through
    each to locate all their occurrences.  Windows without a confirmed marker
    are unique and need no further look.
-3. The located windows are compared by a 64-bit hash of their words: a window
-   goes if the smallest document with that hash is not its own.
+3. The located windows meet by a 64-bit hash of their words: a window goes
+   if the smallest document with that hash is not its own.
 4. Each document is rewritten once without the covered words.
 
 A passage shared by very many documents is thinned out before any shuffle:
@@ -35,7 +36,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,7 +99,7 @@ def window_hashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
-    """Small lists of (id, text) in ascending order of id."""
+    """Small lists of (key, text) in ascending order of key."""
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH):
             rows = batch.slice(at, BATCH)
@@ -106,16 +107,16 @@ def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, byt
 
 
 def marker_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per marker and batch the smallest and largest document with it."""
+    """Per marker and batch the smallest and largest key of a text with it."""
     for docs in documents(batches):
         markers, owners = [], []
-        for doc_id, text in docs:
+        for key, text in docs:
             found, hashes = word_hashes(text)
             if len(found) >= WINDOW:
                 phrases, places = window_markers(found, hashes)
                 own = np.unique(phrases[places])
                 markers.append(own)
-                owners.append(np.full(len(own), doc_id))
+                owners.append(np.full(len(own), key))
         if markers:
             marker, owner = np.concatenate(markers), np.concatenate(owners)
             order = np.argsort(marker, kind="stable")
@@ -207,9 +208,12 @@ def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Itera
 def without_ranges(text: bytes, firsts, ends) -> tuple[str, int]:
     """``text`` without the words that windows starting in the ranges cover, and their number."""
     spans = [m.span() for m in WORD.finditer(text)]
+    n_windows = len(spans) - WINDOW + 1
+    if n_windows < 1:
+        return text.decode("utf-8", "replace"), 0
     depth = np.zeros(len(spans) + 1, np.int64)
     np.add.at(depth, np.asarray(firsts), 1)
-    np.add.at(depth, np.asarray(ends) + WINDOW - 1, -1)
+    np.add.at(depth, np.minimum(ends, n_windows) + WINDOW - 1, -1)
     gone = np.cumsum(depth[:-1]) > 0
     kept, at = [], 0
     # Cut whole runs of words, each with the gap that follows it.
@@ -228,12 +232,20 @@ def cut_text(text: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFram
     return pd.DataFrame(rows, columns=["text", "n_removed"])
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier document has: doc_id, first, end."""
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"))
+    groups = hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    return hashed.join(groups.where("owner < last"), ["h1", "h2"]).where("doc_id > owner").select(
+        "doc_id", F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("end")).distinct()
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document the ranges of window starts (``firsts`` to ``ends``) that an earlier document has too."""
     spark = docs.sparkSession
     texts = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    spans = texts.mapInArrow(marker_spans, "marker bigint, low bigint, high bigint")
+    spans = texts.select(F.xxhash64("text"), "text").mapInArrow(marker_spans, "marker bigint, low bigint, high bigint")
     confirmed = written(spans.groupBy("marker").agg(F.min("low").alias("low"), F.max("high").alias("high")).where(
         "low < high").select("marker"), "confirmed-markers")
     shards = max(-(-confirmed.count() // MARKERS_PER_AUTOMATON), 1)
@@ -247,14 +259,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         located.write.mode("append").option("compression", "zstd").parquet(path)
         markers.destroy()
     located = spark.read.schema(schema).parquet(path)
-    # The smallest document of each window; known runs need none.
-    asked = located.where("NOT known")
-    owners = asked.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where(
-        "owner < last").select("window", "owner")
-    later = asked.join(owners, "window").where("doc_id > owner")
+    # Batches thinned out frequent windows, so no window has many rows here.
+    owner = F.min("doc_id").over(Window.partitionBy("window"))
+    later = located.where("NOT known").withColumn("owner", owner).where("doc_id > owner")
     columns = ["doc_id", "first", "end"]
-    return located.where("known").select(*columns).union(later.select(*columns)).groupBy("doc_id").agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
+    return located.where("known").select(*columns).union(later.select(*columns)).union(later_copies(texts)).groupBy(
+        "doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
