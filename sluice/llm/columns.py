@@ -24,6 +24,12 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WORD_GAP_PATTERN))
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of ``text`` joined by one space; empty for null or blank text."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WORD_GAPS))
+    return F.regexp_replace(trimmed, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without columns an operator is about to add, in any letter case."""
     taken = {n.lower() for n in names}

@@ -15,7 +15,7 @@ from sluice.llm import (
     chat, fingerprints, near_duplicates, packing, page_text, quality_classifier, quality_rules,
     repeated_passages, resharding, tokens,
 )
-from sluice.llm.columns import words
+from sluice.llm.columns import single_spaced
 from sluice.llm.storage import written
 from sluice.session import work_folder
 
@@ -108,7 +108,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of every document repeat an earlier one, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeated_passages.remove_repeated_passages(docs)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.columns import without, words
+from sluice.llm.columns import WORD_GAPS, without
 from sluice.llm.storage import written
 from sluice.session import work_folder
 
@@ -58,20 +58,53 @@ BATCH = 1000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
-def word_hashes(text: bytes) -> tuple[list[bytes], np.ndarray]:
-    from xxhash import xxh64_intdigest
+# A random 64-bit value for each byte, and the base of the polynomial that
+# adds them up.  The base is odd, so it has an inverse modulo 2**64.
+BYTE_VALUES = np.random.default_rng(13).integers(1, 1 << 64, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
+IS_GAP = np.isin(np.arange(256), np.frombuffer(WORD_GAPS.encode(), np.uint8))
+# Bytes hashed at once; a longer word counts as a whole.
+CHUNK = 1 << 22
+GAP = re.compile(rb"[\x20\x09-\x0d]")
 
-    found = text.split()  # splits bytes at exactly the six word gaps
-    return found, np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
 
+@lru_cache(maxsize=64)
+def powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
-def window_markers(found: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and the length in bytes of every word.
+
+    All words of a chunk are hashed together: sums of byte values times
+    powers of the base, shifted back to where each word starts.
+    """
+    if len(text) > CHUNK:
+        cut = GAP.search(text, CHUNK)
+        if cut:
+            parts = [hashed_words(text[:cut.start()]), hashed_words(text[cut.start():])]
+            return tuple(np.concatenate(x) for x in zip(*parts))
+    raw = np.frombuffer(text, np.uint8)
+    bounds = np.ones(len(raw) + 2, bool)
+    bounds[1:-1] = IS_GAP[raw]
+    edges = np.flatnonzero(bounds[1:] != bounds[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    room = 1 << max(len(raw), 1).bit_length()
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[raw] * powers(BASE, room)[:len(raw)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), room)[starts]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32), ends - starts
+
+
+def window_markers(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code of every phrase, and per window the index of the phrase that marks it."""
     codes = (hashes & np.uint64((1 << CODE_BITS) - 1)).astype(np.int64)
     n = len(codes) - PHRASE + 1
     phrases = np.zeros(n, np.int64)
     letters = np.zeros(n, np.int64)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
     for j in range(PHRASE):
         phrases = phrases << CODE_BITS | codes[j:j + n]
         letters += lengths[j:j + n]
@@ -90,10 +123,10 @@ def window_markers(found: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray,
     return phrases, first + ((best & np.uint64(15)).astype(np.int64) - first & 15)
 
 
-def window_hashes(hashes: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(hashes) - WINDOW + 1, np.uint64)
+def window_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(starts), np.uint64)
     for j in range(WINDOW):
-        out = (out ^ hashes[j:j + len(out)]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        out = (out ^ hashes[starts + j]) * np.uint64(0xC2B2AE3D27D4EB4F)
         out ^= out >> np.uint64(29)
     return out
 
@@ -111,9 +144,9 @@ def marker_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in documents(batches):
         markers, owners = [], []
         for key, text in docs:
-            found, hashes = word_hashes(text)
-            if len(found) >= WINDOW:
-                phrases, places = window_markers(found, hashes)
+            hashes, lengths = hashed_words(text)
+            if len(hashes) >= WINDOW:
+                phrases, places = window_markers(hashes, lengths)
                 own = np.unique(phrases[places])
                 markers.append(own)
                 owners.append(np.full(len(own), key))
@@ -180,11 +213,11 @@ def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Itera
     for docs in documents(batches):
         parts = []
         for doc_id, text in docs:
-            found, hashes = word_hashes(text)
-            if len(found) >= WINDOW:
-                starts = located_windows(*window_markers(found, hashes), machine)
+            hashes, lengths = hashed_words(text)
+            if len(hashes) >= WINDOW:
+                starts = located_windows(*window_markers(hashes, lengths), machine)
                 if len(starts):
-                    parts.append((window_hashes(hashes)[starts], np.full(len(starts), doc_id), starts))
+                    parts.append((window_hashes(hashes, starts), np.full(len(starts), doc_id), starts))
         if not parts:
             continue
         window, owner, start = (np.concatenate(x) for x in zip(*parts))
@@ -205,12 +238,12 @@ def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Itera
             names=["window", "doc_id", "first", "end", "known"])
 
 
-def without_ranges(text: bytes, firsts, ends) -> tuple[str, int]:
-    """``text`` without the words that windows starting in the ranges cover, and their number."""
+def without_ranges(text: bytes, firsts, ends) -> tuple[str, int, int]:
+    """``text`` without the words that windows starting in the ranges cover; words before and removed."""
     spans = [m.span() for m in WORD.finditer(text)]
     n_windows = len(spans) - WINDOW + 1
     if n_windows < 1:
-        return text.decode("utf-8", "replace"), 0
+        return text.decode("utf-8", "replace"), len(spans), 0
     depth = np.zeros(len(spans) + 1, np.int64)
     np.add.at(depth, np.asarray(firsts), 1)
     np.add.at(depth, np.minimum(ends, n_windows) + WINDOW - 1, -1)
@@ -222,14 +255,15 @@ def without_ranges(text: bytes, firsts, ends) -> tuple[str, int]:
         kept.append(text[at:spans[a][0]])
         at = spans[b][0] if b < len(spans) else len(text)
     kept.append(text[at:])
-    return b"".join(kept).decode("utf-8", "replace"), int(gone.sum())
+    return b"".join(kept).decode("utf-8", "replace"), len(spans), int(gone.sum())
 
 
-@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
+                            T.StructField("n_removed", T.LongType())]))
 def cut_text(text: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    rows = [without_ranges(t, a, b) if a is not None and len(a) else (t.decode("utf-8", "replace"), 0)
+    rows = [without_ranges(t, a, b) if a is not None and len(a) else (t.decode("utf-8", "replace"), len(t.split()), 0)
             for t, a, b in zip(text, firsts, ends)]
-    return pd.DataFrame(rows, columns=["text", "n_removed"])
+    return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
 
 def later_copies(texts: DataFrame) -> DataFrame:
@@ -274,7 +308,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("firsts").alias("_firsts"), F.col("ends").alias("_ends"))
     joined = rows.join(ranges, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     cut = cut_text(F.coalesce("text", F.lit("")).cast("binary"), "_firsts", "_ends")
-    out = joined.withColumns({"n_words": F.size(words(F.col("text"))).cast("bigint"), "_cut": cut})
+    out = joined.withColumn("_cut", cut)
     text: Column = F.when(F.col("text").isNull(), F.lit(None)).otherwise(F.col("_cut.text"))
-    return out.withColumns({"text": text, "n_removed": F.col("_cut.n_removed")}).select(
-        *rows.columns, "n_words", "n_removed")
+    return out.withColumn("text", text).select(*rows.columns, "_cut.n_words", "_cut.n_removed")
