@@ -175,26 +175,33 @@ def spelled(named: np.ndarray) -> str:
 
 @lru_cache(maxsize=1)
 def automaton(markers: bytes):
-    """The Aho-Corasick automaton of packed marker names."""
+    """The Aho-Corasick automaton of packed marker names, and a bitmap of their upper 25 bits."""
     import ahocorasick
 
-    line = spelled(np.frombuffer(markers, np.uint32))
+    named = np.frombuffer(markers, np.uint32)
+    present = np.zeros(1 << 25, bool)
+    present[named >> np.uint32(5)] = True
+    line = spelled(named)
     machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for i in range(0, len(line), NAME_CHARS):
         machine.add_word(line[i:i + NAME_CHARS])
     machine.make_automaton()
-    return machine
+    return machine, present
 
 
-def located_windows(phrases: np.ndarray, places: np.ndarray, machine) -> np.ndarray:
-    """Starts of the windows whose marker the automaton finds."""
+def located_windows(phrases: np.ndarray, places: np.ndarray, machine, present: np.ndarray) -> np.ndarray:
+    """Starts of the windows whose marker the automaton finds.
+
+    Names that the bitmap rules out are not streamed.
+    """
     if not len(machine):
         return np.zeros(0, np.int64)
     changes = np.r_[True, places[1:] != places[:-1]]
-    line = spelled(names(phrases[places[changes]]))
-    ends = np.fromiter((end for end, _ in machine.iter(line)), np.int64)
-    confirmed = np.zeros(int(changes.sum()), bool)
-    confirmed[ends // NAME_CHARS] = True
+    named = names(phrases[places[changes]])
+    possible = np.flatnonzero(present[named >> np.uint32(5)])
+    ends = np.fromiter((end for end, _ in machine.iter(spelled(named[possible]))), np.int64)
+    confirmed = np.zeros(len(named), bool)
+    confirmed[possible[ends // NAME_CHARS]] = True
     return np.flatnonzero(confirmed[np.cumsum(changes) - 1])
 
 
@@ -209,13 +216,13 @@ def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Itera
     ``known`` runs already met a smaller document in this batch.  Others are
     one window, or several equal ones in a row.
     """
-    machine = automaton(markers.value)
+    machine, present = automaton(markers.value)
     for docs in documents(batches):
         parts = []
         for doc_id, text in docs:
             hashes, lengths = hashed_words(text)
             if len(hashes) >= WINDOW:
-                starts = located_windows(*window_markers(hashes, lengths), machine)
+                starts = located_windows(*window_markers(hashes, lengths), machine, present)
                 if len(starts):
                     parts.append((window_hashes(hashes, starts), np.full(len(starts), doc_id), starts))
         if not parts:
