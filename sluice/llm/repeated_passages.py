@@ -51,8 +51,8 @@ CODE_BITS = 12
 # Characters (of 64 each) that name a phrase in an automaton.  Two phrases
 # may share a name; that only costs a comparison.
 NAME_CHARS = 5
-# Markers per automaton: about 170 MB in each Python worker.
-MARKERS_PER_AUTOMATON = 1_600_000
+# Markers per automaton: about 100 MB in each Python worker.
+MARKERS_PER_AUTOMATON = 800_000
 # Documents handled at once.
 BATCH = 1000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
