@@ -56,12 +56,12 @@ def field_pattern(delim: str) -> str:
 
     Applied to ``delim + record`` every match consumes its leading delimiter,
     so empty fields (including a trailing one) are found exactly once.  A
-    quoted field is only taken when it closes right before a delimiter or
-    the end of the record; otherwise the text up to the next delimiter is
+    field starting with a quote runs to its closing quote and on to the next
+    delimiter; without a closing quote the text up to the next delimiter is
     taken literally.  Possessive quantifiers keep matching linear.
     """
     d = _java_class_char(delim)
-    return f'(?s){d}("(?:[^"]|"")*+"(?={d}|\\z)|[^{d}]*+)'
+    return f'(?s){d}("(?:[^"]|"")*+"[^{d}]*+|[^{d}]*+)'
 
 
 def split_raw(text: Column, delimiter: Column | str) -> Column:
@@ -78,12 +78,20 @@ def split_raw(text: Column, delimiter: Column | str) -> Column:
 
 
 _QUOTED_FIELD = '(?s)^"(?:[^"]|"")*+"\\z'
+_QUOTED_START = '(?s)^"((?:[^"]|"")*+)"(.+)\\z'
 
 
 def unquote(raw: Column) -> Column:
-    """Turn one raw field into its value: strip enclosing quotes, undouble inner ones."""
+    """Turn one raw field into its value: strip enclosing quotes, undouble inner ones.
+
+    Text after the closing quote is kept behind the quoted part.
+    """
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.rlike(_QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    return F.when(raw.rlike(_QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).when(
+        raw.rlike(_QUOTED_START),
+        F.concat(F.replace(F.regexp_extract(raw, _QUOTED_START, 1), F.lit('""'), F.lit('"')),
+                 F.regexp_extract(raw, _QUOTED_START, 2)),
+    ).otherwise(raw)
 
 
 def null_if_token(value: Column, tokens=NULL_TOKENS) -> Column:

@@ -1,11 +1,10 @@
 """Joins of a large record table with per-file metadata.
 
 Per-file metadata grows with the number of files, not records, and is
-usually tiny.  It is broadcast only after its row count has been checked
-against a bound; beyond the bound the join is left to the planner, which
-shuffles both sides on the key and, with adaptive execution, splits the
-partitions of very large files (skew join) instead of giving one task a
-whole file.
+usually tiny.  It is broadcast only after its size in bytes has been
+measured; beyond the bound the join is left to the planner, which shuffles
+both sides on the key and, with adaptive execution, splits the partitions
+of very large files (skew join) instead of giving one task a whole file.
 """
 
 from __future__ import annotations
@@ -13,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest metadata table broadcast without asking the planner.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest metadata table (as JSON text) that is broadcast.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+def checked_broadcast(small: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``small`` with a broadcast hint if it has at most ``max_bytes``."""
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return big.join(checked_broadcast(small, max_rows), on, how)
+               max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    return big.join(checked_broadcast(small, max_bytes), on, how)

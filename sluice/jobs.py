@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators import clubs as Cl
 from sluice.operators import commits as C
 from sluice.operators import files as Fi
 from sluice.operators import profiles as P
@@ -21,14 +22,13 @@ from sluice.operators import quality as Q
 from sluice.operators import records as R
 from sluice.operators import schema as Sc
 from sluice.operators import snapshots as S
-from sluice.operators import sniffing as Sn
 from sluice.operators import uploads as U
 from sluice.plans import load as L
 from sluice.plans.publish import gated_publish as run_gated_publish
 from sluice.session import work_folder
 from sluice.sinks.files import read_dataset, write_dataset
 from sluice.sinks.metrics import METRICS_SCHEMA
-from sluice.sinks.tables import replace_catalog_table
+from sluice.sinks.tables import PathTables, replace_catalog_table
 from sluice.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,21 @@ def extra_columns_report(spark, tables_dir):
 # --------------------------------------------------------------- snapshots
 
 def consolidate_snapshots(spark, tables_dir):
-    return _history(spark, tables_dir)
+    """The consolidated history, written once so that the rows removed as duplicates can be reported."""
+    land = _landing(spark, tables_dir)
+    run = S.consolidate(land.landed_files, land.file_records)
+    path = f"{work_folder(spark, 'consolidate_snapshots')}/history"
+    run.rows.write.parquet(path)
+    log.warning("deduplication: %s", run.dedup_report())
+    return spark.read.schema(run.rows.schema).parquet(path)
+
+
+def club_spells(spark, tables_dir):
+    return Cl.club_spells(_history(spark, tables_dir))
+
+
+def club_seasons(spark, tables_dir):
+    return Cl.club_seasons(_history(spark, tables_dir))
 
 
 def rename_aliases(spark, tables_dir):
@@ -234,7 +248,7 @@ def gated_publish(spark, tables_dir):
     out = work_folder(spark, "gated_publish")
     result = run_gated_publish(spark, land.landed_files, land.file_records,
                                output_path=f"{out}/history", metrics_path=f"{out}/run_metrics")
-    if result.report is None:
+    if result.error or result.report is None:
         raise RuntimeError(result.error or "publish failed before the quality report")
     return result.report
 
@@ -276,10 +290,12 @@ def _judged(spark, tables_dir):
     return land, tables, U.judged_records(land.landed_files, land.file_records, tables)
 
 
-def _load(spark, tables_dir, purpose: str):
+def _load(spark, tables_dir, purpose: str, table: str | None = None):
+    """Load all uploads, or only those for ``table``."""
     land = _landing(spark, tables_dir)
     out = work_folder(spark, purpose)
-    result = L.load_uploads(spark, land.landed_files, land.file_records, land.target_columns,
+    files = land.landed_files if table is None else land.landed_files.where(F.col("target_table") == table)
+    result = L.load_uploads(spark, files, land.file_records, land.target_columns,
                             warehouse=f"{out}/warehouse", staging=f"{out}/staging")
     return land, out, result
 
@@ -289,7 +305,7 @@ def load_uploads(spark, tables_dir):
 
 
 def _load_table(spark, tables_dir, table: str):
-    _, out, result = _load(spark, tables_dir, f"load_{table}")
+    _, out, result = _load(spark, tables_dir, f"load_{table}", table)
     return spark.read.schema(result.tables[table].spark_schema).parquet(f"{out}/warehouse/{table}")
 
 
@@ -325,8 +341,12 @@ def reject_summary(spark, tables_dir):
 
 
 def create_table(spark, tables_dir):
-    _, out, result = _load(spark, tables_dir, "create_table")
-    return U.table_schemas(result.tables, spark)
+    land = _landing(spark, tables_dir)
+    tables = L.resolve_tables(land.landed_files, land.file_records, land.target_columns)
+    store = PathTables(spark, f"{work_folder(spark, 'create_table')}/warehouse")
+    for name, table in tables.items():
+        store.create(name, table.spark_schema)
+    return U.table_schemas(tables, spark)
 
 
 def append_table(spark, tables_dir):
@@ -334,9 +354,15 @@ def append_table(spark, tables_dir):
     return U.appended_per_file(land.landed_files, result.staged, result.tables)
 
 
+def _staged(spark, tables_dir, purpose: str):
+    """Judged records written once, without loading any table."""
+    _, tables, judged = _judged(spark, tables_dir)
+    return tables, L.stage_judged(judged, f"{work_folder(spark, purpose)}/staging")
+
+
 def upload_column_profile(spark, tables_dir):
-    _, _, result = _load(spark, tables_dir, "upload_column_profile")
-    parts = [U.column_profile(U.typed_rows(result.staged, t), name) for name, t in result.tables.items()]
+    tables, staged = _staged(spark, tables_dir, "upload_column_profile")
+    parts = [U.column_profile(U.typed_rows(staged, t), name) for name, t in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -344,8 +370,8 @@ def upload_column_profile(spark, tables_dir):
 
 
 def approx_column_cardinality(spark, tables_dir):
-    _, _, result = _load(spark, tables_dir, "approx_column_cardinality")
-    parts = [U.column_cardinality(U.typed_rows(result.staged, t), name) for name, t in result.tables.items()]
+    tables, staged = _staged(spark, tables_dir, "approx_column_cardinality")
+    parts = [U.column_cardinality(U.typed_rows(staged, t), name) for name, t in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -397,15 +423,3 @@ def duplicate_record_census(spark, tables_dir):
 def duplicate_files(spark, tables_dir):
     land = _landing(spark, tables_dir)
     return P.duplicate_files(land.landed_files, land.file_records)
-
-
-# -------------------------------------------------------- sample-based guesses
-
-def sniff_dialect_from_sample(spark, tables_dir):
-    land = _landing(spark, tables_dir)
-    return Sn.sniff_dialect_from_sample(land.landed_files, land.file_records)
-
-
-def free_form_date_inference(spark, tables_dir):
-    land = _landing(spark, tables_dir)
-    return Sn.free_form_date_inference(land.landed_files, land.file_records)

@@ -49,19 +49,19 @@ named AS (
 )
 """
 
-# Records of readable files with a header, split with the file's delimiter.
+# Records of readable files (comma-separated without a header), split with the file's delimiter.
 SPLIT_RECORDS_CTE = FILE_CATALOG_CTE + r""",
 split AS (
-    SELECT r.file_id, r.record_no, n.names,
+    SELECT r.file_id, r.record_no, coalesce(n.names, []) AS names,
            list_transform(
-               regexp_extract_all(n.delimiter || r.text,
-                   CASE n.delimiter WHEN ',' THEN ',("(?:[^"]|"")*"|[^,]*)'
+               regexp_extract_all(coalesce(n.delimiter, ',') || r.text,
+                   CASE coalesce(n.delimiter, ',') WHEN ',' THEN ',("(?:[^"]|"")*"|[^,]*)'
                                     WHEN chr(9) THEN '\t("(?:[^"]|"")*"|[^\t]*)'
                                     WHEN ';' THEN ';("(?:[^"]|"")*"|[^;]*)'
                                     ELSE '\|("(?:[^"]|"")*"|[^|]*)' END, 1),
                lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM file_records r JOIN named n USING (file_id)
-    WHERE n.readable AND n.header IS NOT NULL AND r.text <> ''
+    WHERE n.readable AND r.text <> ''
 )
 """
 
@@ -107,9 +107,9 @@ WHERE target_table IS NOT NULL AND on_disk AND coalesce(size_bytes <> 0, true)
   AND file_id NOT IN (SELECT file_id FROM committed) AND landed_at < latest.t"""
 
 REPEATED_RECORDS = """
-SELECT file_id, count(*)::BIGINT AS records, count(DISTINCT text)::BIGINT AS distinct_texts,
-       (count(*) - count(DISTINCT text))::BIGINT AS repeated
-FROM file_records WHERE text <> '' GROUP BY file_id"""
+SELECT file_id, count(nullif(text, ''))::BIGINT AS records, count(DISTINCT nullif(text, ''))::BIGINT AS distinct_texts,
+       (count(nullif(text, '')) - count(DISTINCT nullif(text, '')))::BIGINT AS repeated
+FROM file_records GROUP BY file_id"""
 
 NULL_TOKENS_LIST = """['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
  '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null']"""

@@ -40,6 +40,14 @@ def readable_with_header(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("readable") & F.col("header").isNotNull())
 
 
+def headerless_as_comma(catalog: DataFrame) -> DataFrame:
+    """Files without a header line read as comma-separated, with no names."""
+    return catalog.withColumns({
+        "delimiter": F.coalesce("delimiter", F.lit(",")),
+        "names": F.coalesce("names", F.array().cast("array<string>")),
+    })
+
+
 def csv_scan(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
     """One row per field of every non-blank record of every readable file.
 
@@ -48,7 +56,7 @@ def csv_scan(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
     names are zipped and exploded together, so no exploded row carries the
     whole record.
     """
-    files = readable_with_header(file_catalog(landed_files)).select("file_id", "delimiter", "names")
+    files = headerless_as_comma(file_catalog(landed_files).where("readable")).select("file_id", "delimiter", "names")
     recs = parsed_records(file_records, files)
     width = F.greatest(F.col("n_fields"), F.col("n_names"))
     pad = F.lit(None).cast("string")
@@ -107,11 +115,12 @@ def csv_folder_scan(landed_files: DataFrame, file_records: DataFrame,
     """
     catalog = file_catalog(landed_files)
     folders = catalog.where(F.col("folder").startswith(prefix)).select("folder").distinct()
-    files = snapshot_files(catalog, prefix, extension).where(F.col("size_bytes").isNull() | (F.col("size_bytes") > 0))
+    files = snapshot_files(catalog, prefix, extension).where(F.col("size_bytes") > 0)
     files = files.withColumn("names", F.when(F.col("header").isNotNull(), header_names(F.col("header"), ",")))
-    empty = folders.join(files.select("folder").distinct(), "folder", "left_anti").limit(20).collect()
-    if empty:
-        raise FileNotFoundError("no CSV files in folder(s): " + ", ".join(r.folder for r in empty))
+    empty = folders.join(files.select("folder").distinct(), "folder", "left_anti").agg(
+        F.count(F.lit(1)).alias("n"), F.min("folder").alias("first")).first()
+    if empty.n:
+        raise FileNotFoundError(f"no CSV files in {empty.n} folder(s), the first is {empty.first}")
     recs = parsed_records(file_records, files.select("file_id", "folder", "file_name", "names"), delimiter=",")
     return recs.select(
         "file_id", "folder", "file_name", "record_no",

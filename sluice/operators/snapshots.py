@@ -118,8 +118,7 @@ def collisions(layout: DataFrame) -> DataFrame:
 
 
 def report_collisions(layout: DataFrame, spec: SnapshotSpec, raise_error: bool = False) -> None:
-    found = collisions(layout).limit(100).collect()
-    for r in found:
+    for r in collisions(layout).toLocalIterator():
         msg = f"file {r.file_id} ({r.file_name}): columns {list(r.names)} all become {r.renamed!r}"
         if raise_error:
             raise ValueError(msg)
@@ -138,7 +137,11 @@ def project_targets(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC)
 
 
 def skip_keyless_files(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """Which snapshot files take part: those whose renamed header has the key column."""
+    """Which snapshot files take part: those whose renamed header has the key column.
+
+    Warns for each skipped file and fails when none is kept.
+    """
+    kept_layout(landed_files, spec)
     return snapshot_layout(landed_files, spec).select("file_id", "file_name", "kept")
 
 
@@ -153,16 +156,15 @@ def kept_layout(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, chec
     """Layout rows of kept files; warns for each skipped file and fails when none is kept."""
     layout = snapshot_layout(landed_files, spec)
     if check:
-        # One small job over file metadata: kept count, skipped sample, collisions.
+        # One small job over file metadata.
         summary = layout.agg(
             F.count_if("kept").alias("kept"),
             F.count_if(~F.col("kept")).alias("skipped"),
-            F.slice(F.sort_array(F.collect_list(F.when(~F.col("kept"), F.col("path")))), 1, 50).alias("sample"),
             F.count_if(F.col("kept") & F.col("collides")).alias("colliding"),
         ).first()
         if summary.skipped:
-            log.warning("skipping %d snapshot file(s) without a %r column, e.g. %s",
-                        summary.skipped, spec.key_column, ", ".join(summary.sample))
+            for r in layout.where("NOT kept").select("path").toLocalIterator():
+                log.warning("skipping snapshot file %s: no %r column", r.path, spec.key_column)
         if not summary.kept:
             raise ValueError(f"no snapshot file with a {spec.key_column!r} column to consolidate")
         if summary.colliding:
@@ -173,8 +175,8 @@ def kept_layout(landed_files: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, chec
 def _integer(v: Column, name: str) -> Column:
     return (
         F.when(v.isNull(), F.lit(None).cast("bigint"))
-        .when(v.rlike(LONG_RE), v.try_cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"non-integer value in {name}: "), v)).cast("bigint"))
+        .when(v.rlike(LONG_RE) & v.try_cast("bigint").isNotNull(), v.try_cast("bigint"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"not a 64-bit integer in {name}: "), v)).cast("bigint"))
     )
 
 

@@ -221,7 +221,7 @@ WITH f AS (
                lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END
            ) AS header
     FROM landed_files
-    WHERE starts_with(folder, 'raw/players/') AND on_disk AND coalesce(size_bytes > 0, true)
+    WHERE starts_with(folder, 'raw/players/') AND on_disk AND size_bytes > 0
       AND ends_with(file_name, '.csv')
 )
 SELECT f.file_id, f.folder, f.file_name, r.record_no, f.header,

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sluice.functions import typing as ty
 from sluice.functions.csvtext import null_if_token, unquote
 from sluice.functions.joins import join_small
-from sluice.operators.records import parsed_records
+from sluice.operators.records import headerless_as_comma, parsed_records
 from sluice.operators.schema import fit_counters, type_from_counters, upload_files
 
 TOO_MANY_FIELDS = "too_many_fields"
@@ -137,11 +137,13 @@ def upload_layout(landed_files: DataFrame, tables: dict[str, TargetTable]) -> Da
     """Read upload files with their table's aligned arrays and header positions.
 
     ``tpos[i]`` is the header position of target column ``i`` (0 when the
-    header lacks it); a file lacking any target column is ``refused``.
+    header lacks it); a file lacking any target column, as every file without
+    a header does, is ``refused``.
     """
     spark = landed_files.sparkSession
     arrays = spark.createDataFrame(_target_arrays(tables), TARGET_ARRAYS_SCHEMA)
-    files = upload_files(landed_files).where(F.col("readable") & F.col("header").isNotNull())
+    files = headerless_as_comma(upload_files(landed_files).where("readable"))
+    files = files.withColumn("nnames", F.coalesce("nnames", F.array().cast("array<string>")))
     files = join_small(files, arrays, "target_table", "left")
     tpos = F.transform("tcols", lambda c: F.coalesce(F.array_position("nnames", c), F.lit(0)).cast("int"))
     files = files.withColumn("tpos", tpos)
@@ -240,7 +242,7 @@ def _json_string(c: Column) -> Column:
 def _error_text(reasons: Column) -> Column:
     def describe(r: Column) -> Column:
         kind = F.substring_index(r, ":", 1)
-        col = F.substring(r, F.length(kind) + 2, 1 << 20)
+        col = F.substring(r, F.length(kind) + 2, F.length(r))
         return (
             F.when(r == TOO_MANY_FIELDS, F.lit("record has more fields than the header"))
             .when(kind == "type", F.concat(F.lit("value of "), col, F.lit(" does not fit its type")))

@@ -63,12 +63,13 @@ def _type_name() -> str:
             f"WHEN ({_layout_name()}) IS NOT NULL THEN 'timestamp' ELSE 'string' END")
 
 
-# Records of readable files with a header: unquoted fields, header width, normalized names.
+# Records of readable files: unquoted fields, header width, normalized names.
 _RECORD_FIELDS_CTE = FILE_CATALOG_CTE + rf""",
 files AS (
-    SELECT *, list_transform(names, lambda c: replace(lower(regexp_replace(c, '^{_WS}+|{_WS}+$', '', 'g')), ' ', '_'))
+    SELECT * REPLACE (coalesce(names, []) AS names, coalesce(delimiter, ',') AS delimiter),
+           list_transform(coalesce(names, []), lambda c: replace(lower(regexp_replace(c, '^{_WS}+|{_WS}+$', '', 'g')), ' ', '_'))
               AS nnames
-    FROM named WHERE readable AND header IS NOT NULL
+    FROM named WHERE readable
 ),
 recs AS (
     SELECT r.file_id, r.record_no, f.target_table, f.folder, f.file_name, f.landed_at, f.nnames, f.names,

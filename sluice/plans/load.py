@@ -40,7 +40,7 @@ def audit_uploads(landed_files: DataFrame, file_ids: DataFrame | None = None) ->
     cat = file_catalog(landed_files).where(F.col("target_table").isNotNull() & (F.col("status") != "ok"))
     if file_ids is not None:
         cat = cat.join(file_ids, "file_id", "left_semi")
-    for r in cat.select("path", "status").limit(200).collect():
+    for r in cat.select("path", "status").toLocalIterator():
         log.warning("upload %s is %s and is not loaded", r.path, r.status)
 
 
@@ -52,8 +52,9 @@ def stage_judged(judged: DataFrame, path: str) -> DataFrame:
     """Write the judged records (with what rejects need) and read them back."""
     cols = ["file_id", "record_no", "target_table", "outcome", "reasons", "values",
             "folder", "file_name", "nnames", "raw", "n_fields", "n_names"]
-    judged.select(*cols).write.mode("overwrite").partitionBy("target_table").parquet(path)
-    return judged.sparkSession.read.parquet(path)
+    rows = judged.select(*cols)
+    rows.write.mode("overwrite").partitionBy("target_table").parquet(path)
+    return judged.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def load_uploads(spark: SparkSession, landed_files: DataFrame, file_records: DataFrame,

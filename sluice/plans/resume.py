@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.commits import committed_files
+from sluice.operators.files import file_catalog
 from sluice.plans.load import load_uploads, resolve_tables
+from sluice.session import checkpoint_root
+from sluice.sinks.tables import PathTables
 
 COMMITS_TABLE = "_load_commits"
 
@@ -19,16 +22,23 @@ def resume_after_stop(spark: SparkSession, landed_files: DataFrame, file_records
     """Load only uploads the commit log does not show as committed.
 
     Target schemas come from all uploads, committed or not, so an inferred
-    table gets the same schema as in a full load.  The newly loaded files
-    are recorded as one new batch in the warehouse's own commit log.
+    table gets the same schema as in a full load.  The files read are appended
+    as one new batch to the warehouse's own commit log, which later runs
+    respect too; absent and empty files stay open until they arrive.
     """
+    log = PathTables(spark, warehouse)
+    load_commits = load_commits.select("batch_id", "file_id", "committed_at")
+    if log.exists(COMMITS_TABLE):
+        load_commits = load_commits.unionByName(log.read(COMMITS_TABLE))
     committed = committed_files(load_commits)
     tables = resolve_tables(landed_files, file_records, target_columns)
     pending = (
-        landed_files.where(F.col("target_table").isNotNull())
+        file_catalog(landed_files).where(F.col("target_table").isNotNull() & F.col("readable"))
         .select("file_id")
         .join(committed, "file_id", "left_anti")
     )
+    checkpoint_root(spark)
+    pending = pending.checkpoint()  # the log it is read from grows below
     result = load_uploads(spark, landed_files, file_records, target_columns, warehouse, staging,
                           only_files=pending, tables=tables)
     last = load_commits.agg(F.max("batch_id")).collect()[0][0] or 0
@@ -37,7 +47,5 @@ def resume_after_stop(spark: SparkSession, landed_files: DataFrame, file_records
         "file_id",
         F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
     )
-    load_commits.select("batch_id", "file_id", "committed_at").unionByName(new).write.mode("overwrite").parquet(
-        f"{warehouse.rstrip('/')}/{COMMITS_TABLE}"
-    )
+    new.write.mode("append").parquet(log.path(COMMITS_TABLE))
     return result.outcomes

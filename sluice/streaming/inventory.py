@@ -23,6 +23,7 @@ class InventoryStream:
         listing = read_listing_stream(self.spark, self.listing_dir, self.max_files)
 
         def each(batch: DataFrame, batch_id: int) -> None:
+            counter.begin()
             batch.write.mode("overwrite").parquet(f"{self.root}/inventory")
             counter.finished()
 

@@ -10,21 +10,22 @@ Two chained streams:
 2. *keep*: the staged rows as a file stream -> a stateful aggregation per
    consolidation key of the minimum (landed_at, file_id, record_no, row)
    struct.  The state store holds one row per key seen so far; partial
-   aggregation combines a key's rows before the shuffle.  Each micro-batch
-   writes the winners of the keys it touched under ``batch_id=<n>``.
-   Because listings arrive in landed order, a key's winner is fixed by its
-   first arrival: later arrivals never replace it, and a key touched again
-   is written again with the same row, which :meth:`SnapshotStream.history`
-   folds away.
+   aggregation combines a key's rows before the shuffle.  Because listings
+   arrive in landed order, a key's winner is fixed by its first arrival, so
+   each micro-batch appends only the keys that no earlier one has written,
+   under ``batch_id=<n>``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import snapshots as S
-from sluice.streaming.listing import BatchCounter, read_listing_stream, run_until_done
+from sluice.streaming.listing import BatchCounter, read_listing_stream, records_of, run_until_done
 
 ARRIVAL_ORDER = ("landed_at", "file_id", "record_no")
 
@@ -52,8 +53,7 @@ class SnapshotStream:
     # ------------------------------------------------------------ stage
     def stage_batch(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        ids = [r.file_id for r in batch.select("file_id").distinct().collect()]
-        records = self.file_records.where(F.col("file_id").isin(ids)) if ids else self.file_records.limit(0)
+        records = records_of(self.file_records, batch)
         stacked = S.stacked_rows(batch, records, spec, check=False, order_columns=("landed_at",))
         filled = S.fill_values(stacked, spec)
         first = S.keep_first(filled, spec.dedup_keys, [F.col(c) for c in ARRIVAL_ORDER])
@@ -62,6 +62,7 @@ class SnapshotStream:
 
     def start_stage(self, counter: BatchCounter):
         def each(batch: DataFrame, batch_id: int) -> None:
+            counter.begin()
             self.stage_batch(batch, batch_id)
             counter.finished()
 
@@ -89,9 +90,14 @@ class SnapshotStream:
         kept = staged.groupBy(*spec.dedup_keys).agg(self._winner().alias("w"))
 
         def each(batch: DataFrame, batch_id: int) -> None:
-            batch.select(*spec.dedup_keys, "w.*").write.mode("overwrite").parquet(
-                f"{self.path('history')}/batch_id={batch_id}"
-            )
+            counter.begin()
+            winners = batch.select(*spec.dedup_keys, "w.*")
+            if batch_id > 0:  # keys of earlier batches have their row already
+                schema = T.StructType([*winners.schema.fields, T.StructField("batch_id", T.LongType())])
+                before = self.spark.read.schema(schema).parquet(self.path("history")).where(F.col("batch_id") < batch_id)
+                same_key = reduce(lambda a, b: a & b, [winners[k].eqNullSafe(before[k]) for k in spec.dedup_keys])
+                winners = winners.join(before, same_key, "left_anti")
+            winners.write.mode("overwrite").parquet(f"{self.path('history')}/batch_id={batch_id}")
             counter.finished()
 
         return (
@@ -106,8 +112,5 @@ class SnapshotStream:
         run_until_done(self.start_keep, stop_after_batches)
 
     def history(self) -> DataFrame:
-        """One row per key: its first-arrived row (a partial aggregate over the written winners)."""
-        spec = self.spec
-        written = self.spark.read.parquet(self.path("history"))
-        folded = written.groupBy(*spec.dedup_keys).agg(self._winner().alias("w"))
-        return folded.select(*spec.dedup_keys, "w.*").select(*spec.targets, spec.period_column)
+        """One row per key: its first-arrived row."""
+        return self.spark.read.parquet(self.path("history")).select(*self.spec.targets, self.spec.period_column)

@@ -1,11 +1,9 @@
 """Resumable upload loading: uploads stream in as they land.
 
-Each micro-batch takes whole listing files, reads only its own files'
-records (their ids, bounded by the micro-batch size, become a filter the
-Parquet scan can use to skip row groups), judges them with the same rules
-and target schemas as the batch loader, and writes every output under
-``batch_id=<n>``: outcomes, kept rows per target table, rejects and
-per-table counts.  A replayed micro-batch overwrites exactly those
+Each micro-batch takes whole listing files, reads the records of the months
+its files arrived in, judges them with the same rules and target schemas as
+the batch loader, and writes every output under ``batch_id=<n>``: outcomes,
+kept rows per target table, rejects, per-table counts and run metrics.  A replayed micro-batch overwrites exactly those
 folders, so nothing is ever written twice.
 """
 
@@ -17,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import uploads as U
-from sluice.sinks.metrics import append_metrics, metrics_row
-from sluice.streaming.listing import BatchCounter, read_listing_stream, run_until_done
+from sluice.sinks.metrics import METRICS_SCHEMA, metrics_row
+from sluice.streaming.listing import BatchCounter, read_listing_stream, records_of, run_until_done
 
 
 class UploadStream:
@@ -42,8 +40,7 @@ class UploadStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         start = time.time()
         uploads = batch.where(F.col("target_table").isNotNull())
-        ids = [r.file_id for r in uploads.select("file_id").distinct().collect()]
-        records = self.file_records.where(F.col("file_id").isin(ids)) if ids else self.file_records.limit(0)
+        records = records_of(self.file_records, uploads)
         judged = U.judged_records(uploads, records, self.tables).persist()
         try:
             outcomes = U.record_outcomes(judged)
@@ -58,12 +55,14 @@ class UploadStream:
             )
             self._write(counts, "counts", batch_id)
             n = self.spark.read.parquet(f"{self.path('outcomes')}/batch_id={batch_id}").count()
-            append_metrics(self.spark, self.path("run_metrics"), metrics_row("SUCCESS", 4, n, time.time() - start))
+            row = metrics_row("SUCCESS", 4, n, time.time() - start)
+            self._write(self.spark.createDataFrame([row], METRICS_SCHEMA), "run_metrics", batch_id)
         finally:
             judged.unpersist()
 
     def start(self, counter: BatchCounter):
         def each(batch: DataFrame, batch_id: int) -> None:
+            counter.begin()
             self.process(batch, batch_id)
             counter.finished()
 
