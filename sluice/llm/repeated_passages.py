@@ -173,8 +173,18 @@ def spelled(named: np.ndarray) -> str:
     return out.tobytes().decode("latin-1")
 
 
-@lru_cache(maxsize=1)
+_loaded: dict = {}
+
+
 def automaton(markers: bytes):
+    """``compiled`` markers, kept for the next task; the automaton before is freed first."""
+    if markers not in _loaded:
+        _loaded.clear()
+        _loaded[markers] = compiled(markers)
+    return _loaded[markers]
+
+
+def compiled(markers: bytes):
     """The Aho-Corasick automaton of packed marker names, and a bitmap of their upper 25 bits."""
     import ahocorasick
 
