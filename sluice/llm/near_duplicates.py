@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import components
 from sluice.llm.hamming import pairs_within, signed
-from sluice.llm.storage import written
+from sluice.llm.storage import short_batches, written
 
 BLOCKS = 6
 SEED = 42
@@ -88,6 +88,7 @@ def coordinates_close(left: Column, right: Column, radius: int) -> Column:
 def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per document ``(id, fingerprint, component_id)``; the component is the smallest id reachable."""
+    short_batches(docs.sparkSession)
     prints = written(docs.select(F.col(id_col), simhash(F.col(text_col), shingle).alias("fingerprint")), "fingerprints")
     references = reference_fingerprints()
     nodes = written(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")).select(

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.storage import short_batches
+
 PIECE_BYTES = 2048
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
@@ -145,6 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_col: s
 
 def score(text: Column, model: QualityModel, spark: SparkSession) -> Column:
     """Probability that ``text`` is of good quality."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

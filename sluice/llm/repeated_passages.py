@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.llm.columns import WORD_GAPS, without
-from sluice.llm.storage import written
+from sluice.llm.storage import short_batches, written
 from sluice.session import work_folder
 
 WINDOW = 13
@@ -278,6 +278,7 @@ def without_ranges(text: bytes, firsts, ends) -> tuple[str, int, int]:
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
                             T.StructField("n_removed", T.LongType())]))
 def cut_text(text: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    _loaded.clear()  # all windows are located by now
     rows = [without_ranges(t, a, b) if a is not None and len(a) else (t.decode("utf-8", "replace"), len(t.split()), 0)
             for t, a, b in zip(text, firsts, ends)]
     return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
@@ -294,6 +295,7 @@ def later_copies(texts: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document the ranges of window starts (``firsts`` to ``ends``) that an earlier document has too."""
     spark = docs.sparkSession
+    short_batches(spark)
     texts = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     spans = texts.select(F.xxhash64("text"), "text").mapInArrow(marker_spans, "marker bigint, low bigint, high bigint")

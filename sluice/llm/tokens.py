@@ -27,6 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.storage import short_batches
+
 # Pattern that splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -71,6 +73,7 @@ def token_ids(enc, text: str) -> np.ndarray:
 
 def broadcast_ranks(spark: SparkSession, path: str) -> Broadcast:
     """The rank file at a path the driver can read, shared with all executors."""
+    short_batches(spark)
     with open(path, "rb") as f:
         return spark.sparkContext.broadcast(f.read())
 
