@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m sluice JOB TABLES_DIR [--output PATH] [--show N]
+    python -m sluice JOB TABLES_DIR [--output PATH] [--show N] [--warehouse PATH]
     python -m sluice land CSV_ROOT --output TABLES_DIR
 
 The job's result is written as Parquet to ``--output`` or its first rows
-are printed.  ``python -m sluice --list`` names every job.
+are printed.  Jobs that load or publish write to ``--warehouse``, which
+later runs add to.  A refused publish exits with 1.  ``python -m sluice
+--list`` names every job.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("job", nargs="?")
     p.add_argument("tables_dir", nargs="?")
     p.add_argument("--output")
+    p.add_argument("--warehouse")
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--list", action="store_true")
     p.add_argument("--cores", type=int, default=8)
@@ -43,13 +46,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if a.job not in job_names() or not a.tables_dir:
         p.error(f"unknown job {a.job!r} or missing TABLES_DIR")
+    job = getattr(jobs, a.job)
+    if a.warehouse and "warehouse" not in inspect.signature(job).parameters:
+        p.error(f"{a.job} writes to no warehouse")
     spark = local_session(cores=a.cores)
-    df = getattr(jobs, a.job)(spark, a.tables_dir)
+    df = job(spark, a.tables_dir, **({"warehouse": a.warehouse} if a.warehouse else {}))
     if a.output:
         df.write.mode("overwrite").parquet(a.output)
     else:
         df.show(a.show, truncate=False)
-    return 0
+    return int(a.job == "gated_publish" and not df.where("NOT passed").isEmpty())
 
 
 if __name__ == "__main__":

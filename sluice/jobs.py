@@ -4,7 +4,8 @@ Each function takes ``(spark, tables_dir)``, reads the landing tables
 from ``tables_dir`` and returns the job's result as a DataFrame.  Jobs
 that write (tables, datasets, rejects, metrics) write under a new folder
 in the session's shared checkpoint folder and return what they wrote,
-read back.
+read back.  Those that take a ``warehouse`` write their tables, rejects
+and run history there instead, and later runs add to them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ from sluice.operators import schema as Sc
 from sluice.operators import snapshots as S
 from sluice.operators import uploads as U
 from sluice.plans import load as L
+from sluice.plans.backfill import warehouse_backfill as run_backfill
+from sluice.plans.merge import merge_uploads as run_merge
+from sluice.plans.publish import HISTORY_TABLE
 from sluice.plans.publish import gated_publish as run_gated_publish
+from sluice.plans.replay import replay_rejects as run_replay
+from sluice.plans.replay import without_length_limits
 from sluice.session import work_folder
 from sluice.sinks.files import read_dataset, write_dataset
 from sluice.sinks.metrics import METRICS_SCHEMA
@@ -38,6 +44,12 @@ def _landing(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing.read(spark, tables_dir)
 
 
+def _places(spark: SparkSession, purpose: str, warehouse: str | None) -> tuple[str, str]:
+    """The warehouse a run writes to (the named one, or one of its own) and its staging folder."""
+    own = work_folder(spark, purpose)
+    return (warehouse or f"{own}/warehouse").rstrip("/"), f"{own}/staging"
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     land = _landing(spark, tables_dir)
     return S.consolidate_snapshots(land.landed_files, land.file_records)
@@ -243,22 +255,22 @@ def quality_gate(spark, tables_dir):
 
 # ------------------------------------------------------------------- sinks
 
-def gated_publish(spark, tables_dir):
+def gated_publish(spark, tables_dir, warehouse=None):
     land = _landing(spark, tables_dir)
-    out = work_folder(spark, "gated_publish")
+    out, _ = _places(spark, "gated_publish", warehouse)
     result = run_gated_publish(spark, land.landed_files, land.file_records,
-                               output_path=f"{out}/history", metrics_path=f"{out}/run_metrics")
+                               output_path=f"{out}/{HISTORY_TABLE}", metrics_path=f"{out}/{L.METRICS_TABLE}")
     if result.error or result.report is None:
         raise RuntimeError(result.error or "publish failed before the quality report")
     return result.report
 
 
-def run_metrics(spark, tables_dir):
+def run_metrics(spark, tables_dir, warehouse=None):
     land = _landing(spark, tables_dir)
-    out = work_folder(spark, "run_metrics")
+    out, _ = _places(spark, "run_metrics", warehouse)
     run_gated_publish(spark, land.landed_files, land.file_records,
-                      output_path=f"{out}/history", metrics_path=f"{out}/run_metrics")
-    return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/run_metrics")
+                      output_path=f"{out}/{HISTORY_TABLE}", metrics_path=f"{out}/{L.METRICS_TABLE}")
+    return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/{L.METRICS_TABLE}")
 
 
 def _write_and_read(spark, tables_dir, fmt: str):
@@ -290,23 +302,47 @@ def _judged(spark, tables_dir):
     return land, tables, U.judged_records(land.landed_files, land.file_records, tables)
 
 
-def _load(spark, tables_dir, purpose: str, table: str | None = None):
-    """Load all uploads, or only those for ``table``."""
+def _load(spark, tables_dir, purpose: str, table: str | None = None, warehouse: str | None = None):
+    """Load all uploads, or only those for ``table``; returns the landing zone, the warehouse and the result."""
     land = _landing(spark, tables_dir)
-    out = work_folder(spark, purpose)
+    out, staging = _places(spark, purpose, warehouse)
     files = land.landed_files if table is None else land.landed_files.where(F.col("target_table") == table)
     result = L.load_uploads(spark, files, land.file_records, land.target_columns,
-                            warehouse=f"{out}/warehouse", staging=f"{out}/staging")
+                            warehouse=out, staging=staging)
     return land, out, result
 
 
-def load_uploads(spark, tables_dir):
-    return _load(spark, tables_dir, "load_uploads")[2].outcomes
+def load_uploads(spark, tables_dir, warehouse=None):
+    return _load(spark, tables_dir, "load_uploads", warehouse=warehouse)[2].outcomes
+
+
+def merge_uploads(spark, tables_dir, warehouse=None):
+    land = _landing(spark, tables_dir)
+    return run_merge(spark, land.landed_files, land.file_records, land.target_columns,
+                     *_places(spark, "merge_uploads", warehouse))
+
+
+def replay_rejects(spark, tables_dir, warehouse=None):
+    """Retry the rejects of ``warehouse`` without length limits; one without a reject log is loaded first."""
+    land = _landing(spark, tables_dir)
+    out, staging = _places(spark, "replay_rejects", warehouse)
+    tables = L.resolve_tables(land.landed_files, land.file_records, land.target_columns)
+    if not PathTables(spark, out).exists(L.REJECTS_TABLE):
+        L.load_uploads(spark, land.landed_files, land.file_records, land.target_columns, out, f"{staging}/load",
+                       tables=tables)
+    return run_replay(spark, land.landed_files, land.file_records, without_length_limits(tables), out,
+                      f"{staging}/replay")
+
+
+def warehouse_backfill(spark, tables_dir, warehouse=None):
+    land = _landing(spark, tables_dir)
+    return run_backfill(spark, land.landed_files, land.file_records, land.target_columns,
+                        *_places(spark, "warehouse_backfill", warehouse))
 
 
 def _load_table(spark, tables_dir, table: str):
     _, out, result = _load(spark, tables_dir, f"load_{table}", table)
-    return spark.read.schema(result.tables[table].spark_schema).parquet(f"{out}/warehouse/{table}")
+    return spark.read.schema(result.tables[table].spark_schema).parquet(f"{out}/{table}")
 
 
 def load_transfers(spark, tables_dir):
@@ -332,7 +368,7 @@ def quarantine_rows(spark, tables_dir):
 
 def reject_log(spark, tables_dir):
     _, out, _ = _load(spark, tables_dir, "reject_log")
-    return spark.read.parquet(f"{out}/warehouse/{L.REJECTS_TABLE}")
+    return spark.read.parquet(f"{out}/{L.REJECTS_TABLE}")
 
 
 def reject_summary(spark, tables_dir):
@@ -378,7 +414,7 @@ def approx_column_cardinality(spark, tables_dir):
     return out
 
 
-def load_csv_file(spark, tables_dir):
+def load_csv_file(spark, tables_dir, warehouse=None):
     """Load the upload with the most records into its own target table."""
     from sluice.plans.single import load_csv_file as run_single
 
@@ -389,9 +425,9 @@ def load_csv_file(spark, tables_dir):
         .groupBy("file_id").count()
         .orderBy(F.col("count").desc(), F.col("file_id")).limit(1).collect()
     )
-    out = work_folder(spark, "load_csv_file")
+    out, staging = _places(spark, "load_csv_file", warehouse)
     return run_single(spark, land.landed_files, land.file_records, land.target_columns,
-                      file_id=biggest[0].file_id, warehouse=f"{out}/warehouse", staging=f"{out}/staging")
+                      file_id=biggest[0].file_id, warehouse=out, staging=staging)
 
 
 # ------------------------------------------------------------ commit log
@@ -405,13 +441,12 @@ def late_uploads(spark, tables_dir):
     return C.late_uploads(land.landed_files, land.load_commits)
 
 
-def resume_after_stop(spark, tables_dir):
+def resume_after_stop(spark, tables_dir, warehouse=None):
     from sluice.plans.resume import resume_after_stop as run_resume
 
     land = _landing(spark, tables_dir)
-    out = work_folder(spark, "resume_after_stop")
     return run_resume(spark, land.landed_files, land.file_records, land.target_columns, land.load_commits,
-                      warehouse=f"{out}/warehouse", staging=f"{out}/staging")
+                      *_places(spark, "resume_after_stop", warehouse))
 
 
 # ---------------------------------------------------------------- profiles

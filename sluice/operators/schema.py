@@ -41,6 +41,9 @@ def normalize_columns(landed_files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- inference
 
+FILE_SLICES = 64
+
+
 def fit_counters(value: Column) -> list[Column]:
     """Aggregates counting values and their fits to each type and layout.
 
@@ -107,11 +110,16 @@ def first_records(file_records: DataFrame, n: int) -> DataFrame:
     """The first ``n`` non-blank records of each file by record number.
 
     ``row_number() <= n`` becomes a partial group limit before the shuffle,
-    so a very large file contributes at most ``n`` rows per map task.
+    so a very large file contributes at most ``n`` rows per map task.  These
+    are thinned out in ``FILE_SLICES`` slices of the file first, so that no
+    task receives rows in proportion to the number of map tasks.
     """
     recs = file_records.where(F.col("text") != "").select("file_id", "record_no", "text")
-    w = Window.partitionBy("file_id").orderBy("record_no")
-    return recs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    recs = recs.withColumn("_slice", F.pmod(F.xxhash64("record_no"), F.lit(FILE_SLICES)))
+    for group in (["file_id", "_slice"], ["file_id"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("record_no"))
+        recs = recs.withColumn("_rn", place).where(F.col("_rn") <= n).drop("_rn")
+    return recs.drop("_slice")
 
 
 def _infer(landed_files: DataFrame, file_records: DataFrame, sample_rows: int | None) -> DataFrame:

@@ -225,13 +225,13 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
     ).select("file_id", "record_no", "target_table", F.col("r").alias("reasons"))
 
 
-def typed_rows(judged: DataFrame, table: TargetTable) -> DataFrame:
-    """Kept records of ``table`` converted to its column types, in position order."""
+def typed_rows(judged: DataFrame, table: TargetTable, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Kept records of ``table`` converted to its column types, in position order, then the ``carried`` columns."""
     kept = judged.where((F.col("target_table") == table.name) & (F.col("outcome") == "kept"))
     return kept.select(*[
         ty.convert(F.get(F.col("values"), i), c.data_type).cast(ty.SPARK_TYPES[c.data_type]).alias(c.name)
         for i, c in enumerate(table.columns)
-    ])
+    ], *carried)
 
 
 def _json_string(c: Column) -> Column:

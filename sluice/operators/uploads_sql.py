@@ -290,3 +290,22 @@ LOADED_CLUB_REGISTRY = _loaded("club_registry", [
 LOADED_STADIUMS = _loaded("stadiums", [
     ("stadium_id", "long"), ("name", "string"), ("city", "string"), ("capacity", "long"),
     ("opened", "timestamp"), ("surface", "string"), ("roof", "boolean")])
+
+# For every id the record that stays when uploads are merged, and how many had that id.
+NEWEST_RECORD_PER_ID = _JUDGED_CTE + """,
+ids AS (
+    SELECT k.target_table, CAST(k.v AS BIGINT) AS row_id, k.file_id, k.record_no, f.landed_at
+    FROM kept_cells k JOIN landed_files f USING (file_id)
+    WHERE k.v IS NOT NULL AND (k.target_table || '.' || k.column_name)
+          IN ('transfers.transfer_id', 'match_events.event_id', 'club_registry.club_id')
+)
+SELECT target_table, row_id, file_id, record_no, count(*) OVER (PARTITION BY target_table, row_id) AS versions
+FROM ids
+QUALIFY row_number() OVER (PARTITION BY target_table, row_id ORDER BY landed_at DESC, file_id DESC, record_no DESC) = 1"""
+
+# Rejects that only a length limit kept out load once the limits are gone.
+REPLAYED_REJECTS = _JUDGED_CTE + """
+SELECT file_id, record_no, target_table,
+       CASE WHEN len(list_filter(reasons, lambda r: NOT starts_with(r, 'length:'))) = 0 THEN 'loaded'
+            ELSE 'still_rejected' END AS outcome
+FROM judged WHERE outcome = 'rejected'"""

@@ -59,12 +59,14 @@ def stage_judged(judged: DataFrame, path: str) -> DataFrame:
 
 def load_uploads(spark: SparkSession, landed_files: DataFrame, file_records: DataFrame,
                  target_columns: DataFrame, warehouse: str, staging: str,
-                 only_files: DataFrame | None = None, tables: dict | None = None) -> LoadResult:
+                 only_files: DataFrame | None = None, tables: dict | None = None,
+                 record_success: bool = True) -> LoadResult:
     """Judge, stage and append every read upload (or only ``only_files``).
 
     Absent target tables are created first; kept rows are appended by
     column name, rejects appended to the reject table, and one metrics row
-    recorded.  Returns the per-record outcomes read from the staging table.
+    recorded (``record_success=False`` leaves that of a successful load to the
+    caller).  Returns the per-record outcomes read from the staging table.
     """
     start = time.time()
     status, n = "CRITICAL_ERROR", 0
@@ -86,4 +88,5 @@ def load_uploads(spark: SparkSession, landed_files: DataFrame, file_records: Dat
         status = "SUCCESS"
         return LoadResult(outcomes, staged, tables, created)
     finally:
-        append_metrics(spark, store.path(METRICS_TABLE), metrics_row(status, 4, n, time.time() - start))
+        if record_success or status != "SUCCESS":
+            append_metrics(spark, store.path(METRICS_TABLE), metrics_row(status, 4, n, time.time() - start))

@@ -56,6 +56,8 @@ REFERENCE_SQL = {
     "load_match_events": us.LOADED_MATCH_EVENTS,
     "load_club_registry": us.LOADED_CLUB_REGISTRY,
     "load_stadiums": us.LOADED_STADIUMS,
+    "merge_uploads": us.NEWEST_RECORD_PER_ID,
+    "replay_rejects": us.REPLAYED_REJECTS,
     "check_not_empty": ss.NOT_EMPTY_CHECK,
     "check_min_rows": ss.MIN_ROWS_CHECK,
     "check_required_columns": ss.REQUIRED_COLUMNS_CHECK,

@@ -7,12 +7,15 @@ source with another column order or extra columns cannot shift values.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.sinks.files import swap_in
+
 
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` by name and type; absent ones are null."""
@@ -57,7 +60,10 @@ class PathTables:
         align(rows, schema).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Write ``rows`` beside the table and swap them in when complete; they may read the table itself."""
+        fresh = f"{self.path(name)}.new-{uuid.uuid4().hex}"
+        rows.write.parquet(fresh)
+        swap_in(self.spark, fresh, self.path(name))
 
 
 def replace_catalog_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
