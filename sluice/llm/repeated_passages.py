@@ -63,8 +63,9 @@ WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 BYTE_VALUES = np.random.default_rng(13).integers(1, 1 << 64, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 IS_GAP = np.isin(np.arange(256), np.frombuffer(WORD_GAPS.encode(), np.uint8))
-# Bytes hashed at once; a longer word counts as a whole.
-CHUNK = 1 << 22
+# Bytes hashed at once, which bounds memory for very long texts; a longer word
+# counts as a whole.
+CHUNK = 1 << 18
 GAP = re.compile(rb"[\x20\x09-\x0d]")
 
 
@@ -76,16 +77,21 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the length in bytes of every word.
+    """A 64-bit hash and the length in bytes of every word."""
+    parts, start = [], 0
+    while len(text) - start > CHUNK and (cut := GAP.search(text, start + CHUNK)):
+        parts.append(hashed_chunk(text[start:cut.start()]))
+        start = cut.start()
+    parts.append(hashed_chunk(text[start:]))
+    return parts[0] if len(parts) == 1 else tuple(np.concatenate(x) for x in zip(*parts))
 
-    All words of a chunk are hashed together: sums of byte values times
-    powers of the base, shifted back to where each word starts.
+
+def hashed_chunk(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and lengths of words that are hashed together.
+
+    Sums of byte values times powers of the base, shifted back to where each
+    word starts.
     """
-    if len(text) > CHUNK:
-        cut = GAP.search(text, CHUNK)
-        if cut:
-            parts = [hashed_words(text[:cut.start()]), hashed_words(text[cut.start():])]
-            return tuple(np.concatenate(x) for x in zip(*parts))
     raw = np.frombuffer(text, np.uint8)
     bounds = np.ones(len(raw) + 2, bool)
     bounds[1:-1] = IS_GAP[raw]
@@ -173,6 +179,11 @@ def spelled(named: np.ndarray) -> str:
     return out.tobytes().decode("latin-1")
 
 
+def bit_of(named: np.ndarray) -> np.ndarray:
+    """The bit that stands for each name in its byte of the bitmap."""
+    return np.left_shift(np.uint8(1), (named >> np.uint32(5) & np.uint32(7)).astype(np.uint8))
+
+
 _loaded: dict = {}
 
 
@@ -180,17 +191,18 @@ def automaton(markers: bytes):
     """``compiled`` markers, kept for the next task; the automaton before is freed first."""
     if markers not in _loaded:
         _loaded.clear()
+        pa.default_memory_pool().release_unused()
         _loaded[markers] = compiled(markers)
     return _loaded[markers]
 
 
 def compiled(markers: bytes):
-    """The Aho-Corasick automaton of packed marker names, and a bitmap of their upper 25 bits."""
+    """The Aho-Corasick automaton of packed marker names, and a bitmap (eight to a byte) of their upper 25 bits."""
     import ahocorasick
 
     named = np.frombuffer(markers, np.uint32)
-    present = np.zeros(1 << 25, bool)
-    present[named >> np.uint32(5)] = True
+    present = np.zeros(1 << 22, np.uint8)
+    np.bitwise_or.at(present, named >> np.uint32(8), bit_of(named))
     line = spelled(named)
     machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for i in range(0, len(line), NAME_CHARS):
@@ -208,7 +220,7 @@ def located_windows(phrases: np.ndarray, places: np.ndarray, machine, present: n
         return np.zeros(0, np.int64)
     changes = np.r_[True, places[1:] != places[:-1]]
     named = names(phrases[places[changes]])
-    possible = np.flatnonzero(present[named >> np.uint32(5)])
+    possible = np.flatnonzero(present[named >> np.uint32(8)] & bit_of(named))
     ends = np.fromiter((end for end, _ in machine.iter(spelled(named[possible]))), np.int64)
     confirmed = np.zeros(len(named), bool)
     confirmed[possible[ends // NAME_CHARS]] = True
