@@ -106,6 +106,12 @@ def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col:
 
 
 def first_of_each_group(docs: DataFrame, radius: int = 4, shingle: int = 4) -> DataFrame:
-    """``docs`` without those that have a near duplicate of smaller id in their group."""
+    """``docs`` without those that have a near duplicate of smaller id in their group.
+
+    Of rows with the same id and text one stays.
+    """
     extra = near_duplicates(docs, radius, shingle).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    # Comparing texts moves all of them, so it is left out where ids are unique.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
