@@ -70,7 +70,8 @@ def with_near_counts(docs: DataFrame, radius: int) -> DataFrame:
 
     Documents with equal fingerprints are searched for once.
     """
-    nodes = docs.groupBy(*PRINT).agg(F.min("doc_id").alias("node"))
+    # Fingerprints that only documents without an id have are named by a hash.
+    nodes = docs.groupBy(*PRINT).agg(F.coalesce(F.min("doc_id"), F.xxhash64(*PRINT)).alias("node"))
     pairs = near_fingerprints(nodes, "node", radius)
     counts = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
     found = nodes.join(counts, "node", "left").select(*PRINT, F.coalesce("n", F.lit(0)).alias("n_near"))
@@ -101,34 +102,49 @@ def with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
     return rows.withColumn("next_text", F.coalesce(following, F.lit("")))
 
 
-def with_edited_tail(docs: DataFrame) -> DataFrame:
-    """``with_next`` plus ``edited``: the last quarter replaced by the start of the next text."""
+def with_edited_tail(texts: DataFrame) -> DataFrame:
+    """``texts`` plus ``edited``: the last quarter replaced by the start of ``next_text``."""
     tail = F.floor(F.length("text") / 4).cast("int")
-    return with_next(docs).withColumn("edited", F.concat(
+    return texts.withColumn("edited", F.concat(
         F.substring(F.col("text"), F.lit(1), F.length("text") - tail), F.substring(F.col("next_text"), F.lit(1), tail)))
 
 
-def edit_stability(docs: DataFrame) -> DataFrame:
-    """How far each document's fingerprint is from that of its edited text and of the next document.
-
-    Columns: doc_id, n_chars, edited_sha256, f0, f1, e0, e1 (edited text), near_edited, near_next.
-    """
-    texts = with_edited_tail(docs)
-    row = ["slice", "guest", "doc_id"]
+def both_prints(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Fingerprints of ``text`` (f0, f1) and ``edited`` (e0, e1) by unique ``keys``, and how near they are."""
     versions = F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
                        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))
-    prints = fingerprints(texts.select(*row, F.explode(versions).alias("v")).select(*row, "v.*"), [*row, "is_edited"])
+    prints = fingerprints(texts.select(*keys, F.explode(versions).alias("v")).select(*keys, "v.*"), [*keys, "is_edited"])
 
     def version(column: str, edited: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_edited") == edited, F.col(column))).alias(name)
 
-    both = prints.groupBy(*row).agg(version("f0", False, "f0"), version("f1", False, "f1"),
-                                    version("f0", True, "e0"), version("f1", True, "e1"))
+    both = prints.groupBy(*keys).agg(version("f0", False, "f0"), version("f1", False, "f1"),
+                                     version("f0", True, "e0"), version("f1", True, "e1"))
+    return both.withColumn("near_edited", likeness([F.col(c) for c in PRINT], [F.col("e0"), F.col("e1")]))
+
+
+def edit_stability(docs: DataFrame) -> DataFrame:
+    """How far each document's fingerprint is from that of its edited text and of the next document.
+
+    Columns: doc_id, n_chars, edited_sha256, f0, f1, e0, e1 (edited text), near_edited, near_next.
+    Documents without an id have no next one: their edited text just lacks the
+    last quarter, and near_next is null.
+    """
+    measures = [F.length("text").cast("bigint").alias("n_chars"),
+                F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")]
+    texts = with_edited_tail(with_next(docs.where("doc_id IS NOT NULL")))
     order = Window.partitionBy("slice").orderBy("guest", "doc_id")
     following = [F.coalesce(F.lead(c).over(order), F.col(c)) for c in PRINT]
-    own = [F.col(c) for c in PRINT]
-    compared = both.withColumns({
-        "near_edited": likeness(own, [F.col("e0"), F.col("e1")]), "near_next": likeness(own, following)}).where("NOT guest")
-    sizes = texts.where("NOT guest").select("slice", "doc_id", F.length("text").cast("bigint").alias("n_chars"),
-                                            F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    return sizes.join(compared, ["slice", "doc_id"]).drop("slice", "guest")
+    compared = both_prints(texts, ["slice", "guest", "doc_id"]).withColumn(
+        "near_next", likeness([F.col(c) for c in PRINT], following)).where("NOT guest")
+    sizes = texts.where("NOT guest").select("slice", "doc_id", *measures)
+    named = sizes.join(compared, ["slice", "doc_id"]).drop("slice", "guest")
+
+    # Without an id, equal texts share one fingerprint.
+    loose = with_edited_tail(docs.where("doc_id IS NULL").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit("").alias("next_text"))).withColumn(
+        "digest", F.sha2(F.col("text").cast("binary"), 256))
+    shared = both_prints(loose.select("digest", "text", "edited").dropDuplicates(["digest"]), ["digest"])
+    unnamed = loose.select("digest", "doc_id", *measures).join(shared, "digest").withColumn(
+        "near_next", F.lit(None).cast("double"))
+    return named.unionByName(unnamed.drop("digest"))
