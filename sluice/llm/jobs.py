@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    chat, fingerprints, near_duplicates, packing, page_text, quality_classifier, quality_rules,
+    chat, fingerprints, near_duplicates, ngram_join, packing, page_text, quality_classifier, quality_rules,
     repeated_passages, resharding, tokens,
 )
 from sluice.llm.columns import single_spaced
@@ -118,3 +118,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                           specials={"<|endoftext|>": 50256})
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many five-word shingles every document has, and the smallest document it is linked to by sharing them."""
+    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), size=5, percent=80)
