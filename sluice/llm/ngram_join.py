@@ -14,11 +14,13 @@ at least ``percent`` / 100.
    few shingles.  All documents rank signatures alike, so the cheapest one a
    linked pair shares is kept by both.  Costs are estimated on a sample of
    ``SAMPLE`` documents; a bad estimate costs time, never a link.
-3. Documents that share a signature meet in the circle of its leader.  There
-   the similarity is computed exactly, a block of documents at a time, and
-   each document reports one link towards the smallest it is connected to,
-   so no step makes a row per pair.  Blocks of one circle are compared with
-   each other only if the circle is not connected by then.
+3. Documents that share a signature meet in the circle of its leader, a block
+   of documents at a time.  Small parity sketches rule out most of them: two
+   sets differ in at least as many shingles as their sketches do in bits.
+4. Only the others' texts are read again.  Their similarity is computed
+   exactly, and each document reports one link towards the smallest it is
+   connected to, so no step makes a row per pair.  Blocks of one circle are
+   compared with each other only if the circle is not connected by then.
 
 Equal sets are one node, however many documents have them.  A-Z are
 lower-cased.  A text with fewer words than a shingle is one shingle; null and
@@ -122,13 +124,22 @@ def signatures(shingles: np.ndarray, percent: int, common: np.ndarray | None) ->
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Per slot whether an odd number of shingles falls there, 64 slots to a word; two to four slots a shingle."""
+    slots = 1 << max((2 * len(shingles) - 1).bit_length(), 6)
+    counts = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
 def sets_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n_shingles, node) of every text."""
+    """(doc_id, n_shingles, node, sketch) of every text."""
     for batch in batches:
         found = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
-             pa.array([node_of(s) if len(s) else None for s in found], pa.int64())], names=["doc_id", "n_shingles", "node"])
+             pa.array([node_of(s) if len(s) else None for s in found], pa.int64()),
+             pa.array([sketch(s).tobytes() if len(s) else None for s in found], pa.binary())],
+            names=["doc_id", "n_shingles", "node", "sketch"])
 
 
 def signed_sets(batches: Iterator[pa.RecordBatch], size: int, percent: int,
@@ -205,27 +216,49 @@ def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
-def block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that connect the sets of each block; rows of a block follow each other."""
+def with_partners(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets may have a partner among the others, as far as their sketches tell."""
+    width = min(len(s) for s in sketches)
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
+    likely = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        apart = np.bitwise_count(folded[i] ^ folded[i + 1:]).sum(axis=1, dtype=np.int64)
+        near = apart * (100 + percent) <= (100 - percent) * (sizes[i] + sizes[i + 1:])
+        likely[i] |= near.any()
+        likely[i + 1:] |= near
+    return likely
 
-    def solved(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        if len(nodes) < 2:
-            return []
-        return [(nodes[f], n) for f, n in zip(connected(sets, percent).tolist(), nodes) if nodes[f] != n]
 
-    block, nodes, sets, out = None, [], [], []
+def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list]]:
+    """Name and other columns of each block of two rows or more; its rows follow each other."""
+    name, rows = None, []
     for batch in batches:
-        for name, node, raw in zip(*(c.to_pylist() for c in batch.columns)):
-            if name != block:
-                out += solved(nodes, sets)
-                block, nodes, sets = name, [], []
-            nodes.append(node)
-            sets.append(np.frombuffer(raw, np.uint64))
-        if out:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in out])
-            out = []
-    if out := solved(nodes, sets):
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in out])
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[0] != name:
+                if len(rows) > 1:
+                    yield name, list(zip(*rows))[1:]
+                name, rows = row[0], []
+            rows.append(row)
+    if len(rows) > 1:
+        yield name, list(zip(*rows))[1:]
+
+
+def likely_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """(name, node) of the members of each block that may have a partner there."""
+    for name, (nodes, sizes, raw) in blocks_in(batches):
+        likely = with_partners(np.array(sizes), [np.frombuffer(r, np.uint64) for r in raw], percent)
+        if likely.any():
+            own = np.array(nodes)[likely]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), name)), pa.array(own)], names=["name", "node"])
+
+
+def block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the members of each block as all links in it do."""
+    for _, (nodes, raw) in blocks_in(batches):
+        nodes = np.array(nodes)
+        first = nodes[connected([np.frombuffer(r, np.uint64) for r in raw], percent)]
+        if (first != nodes).any():
+            yield pa.RecordBatch.from_arrays([pa.array(first[first != nodes]), pa.array(nodes[first != nodes])], names=["a", "b"])
 
 
 def stored_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -235,11 +268,21 @@ def stored_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                                           pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "shingles"])
 
 
-def linked(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the members of each block: ``blocks`` has a column ``block`` and ``node``."""
-    rows = blocks.join(sets, "node").select(F.xxhash64("block").alias("name"), "node", "shingles")
-    return written(rows.repartition("name").sortWithinPartitions("name").mapInArrow(
-        partial(block_links, percent=percent), "a bigint, b bigint"), "shingle-links")
+def by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("name").sortWithinPartitions("name")
+
+
+def likely(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Members of ``blocks`` (block, node) that may have a partner there: name, node."""
+    rows = blocks.join(nodes, "node").select(F.xxhash64("block").alias("name"), "node", "n_shingles", "sketch")
+    return written(by_block(rows).mapInArrow(partial(likely_members, percent=percent), "name bigint, node bigint"),
+                   "likely-members")
+
+
+def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members (name, node) of the same block."""
+    rows = members.join(sets, "node").select("name", "node", "shingles")
+    return written(by_block(rows).mapInArrow(partial(block_links, percent=percent), "a bigint, b bigint"), "shingle-links")
 
 
 def links_of(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -253,18 +296,21 @@ def links_of(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Dat
     circles = written(signed.select("node", led.alias("leader")).where("node <> leader").distinct(), "circles")
     common.destroy()
 
-    members = circles.select("node").union(circles.select("leader")).distinct().join(nodes, "node").select("doc_id").distinct()
-    sets = written(texts.join(members, "doc_id", "left_semi").select("text").mapInArrow(
-        partial(stored_sets, size=size), "node bigint, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-
     sizes = circles.groupBy("leader").agg(F.ceil((F.count(F.lit(1)) + 1) / BLOCK).cast("int").alias("parts"))
     dealt = written(circles.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")),
                     "circle-parts")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     leaders = sizes.select("leader", every_part.alias("part")).select(
         F.struct("leader", "part").alias("block"), F.col("leader").alias("node"))
-    links = linked(dealt.select(F.struct("leader", "part").alias("block"), "node").union(leaders), sets, percent)
+    members = likely(dealt.select(F.struct("leader", "part").alias("block"), "node").union(leaders), nodes, percent)
+
+    # Members of circles in several parts may also have partners in another part.
     large = dealt.where("parts > 1")
+    needed = members.select("node").union(large.select("node")).distinct().join(nodes, "node").select("doc_id").distinct()
+    # A merge join costs the same share of the input at every size.
+    sets = written(texts.join(needed.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(
+        partial(stored_sets, size=size), "node bigint, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    links = linked(members, sets, percent)
     if large.isEmpty():
         return links
 
@@ -276,7 +322,7 @@ def links_of(texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> Dat
     crossed = large.join(apart, "leader", "left_semi").select("leader", "part", "node", every_part.alias("other")).where(
         "part <> other").select(
         F.struct("leader", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"), "node")
-    return links.union(linked(crossed, sets, percent))
+    return links.union(linked(likely(crossed, nodes, percent), sets, percent))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -285,12 +331,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     short_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sets = written(texts.mapInArrow(partial(sets_of, size=size), f"doc_id {id_type}, n_shingles bigint, node bigint"),
+    sets = written(texts.mapInArrow(partial(sets_of, size=size), f"doc_id {id_type}, n_shingles bigint, node bigint, sketch binary"),
                    "set-names")
     named = sets.where("doc_id IS NOT NULL AND node IS NOT NULL")
-    nodes = written(named.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "set-nodes")
+    nodes = written(named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                              F.first("sketch").alias("sketch")), "set-nodes")
     groups = components(links_of(texts.where("doc_id IS NOT NULL"), nodes, size, percent))
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select("node", "component_id")
     alone = sets.where("doc_id IS NULL OR node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

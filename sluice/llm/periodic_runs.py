@@ -198,7 +198,8 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     runs = written(stitched(found).groupBy(F.col("t0").alias("_t0"), F.col("t1").alias("_t1")).agg(
         F.collect_list(F.struct("period", "start", "end")).alias("_found")), "periodic-runs")
     rows = without(docs, "runs", "_t0", "_t1", "_found", "_cut")
-    joined = rows.join(runs, (name[0] == F.col("_t0")) & (name[1] == F.col("_t1")), "left")
+    # A merge join costs the same share of the input at every size; one copied text may be split over tasks.
+    joined = rows.join(runs.hint("merge"), (name[0] == F.col("_t0")) & (name[1] == F.col("_t1")), "left")
     has_runs = F.col("_found").isNotNull()
     cut = joined.withColumn("_cut", collapsed(F.when(has_runs, F.col("text").cast("binary")), "_found"))
     return cut.withColumns({"text": F.when(has_runs, F.col("_cut.text")).otherwise(F.col("text")),
