@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
     python -m sluice JOB TABLES_DIR [--output PATH] [--show N] [--warehouse PATH]
+    python -m sluice load_csv_file TABLES_DIR --file ID_OR_PATH --table NAME --warehouse PATH [--step-records N]
     python -m sluice land CSV_ROOT --output TABLES_DIR
 
 The job's result is written as Parquet to ``--output`` or its first rows
 are printed.  Jobs that load or publish write to ``--warehouse``, which
-later runs add to.  A refused publish exits with 1.  ``python -m sluice
+later runs add to.  A single-file load that commits in steps ends after the
+current one on Ctrl+C, and the next run goes on from there.  A refused publish exits with 1.  ``python -m sluice
 --list`` names every job.
 """
 
@@ -13,7 +15,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 import sys
+import threading
 
 from sluice import jobs
 from sluice.session import local_session
@@ -30,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("tables_dir", nargs="?")
     p.add_argument("--output")
     p.add_argument("--warehouse")
+    p.add_argument("--file")
+    p.add_argument("--table")
+    p.add_argument("--step-records", type=int)
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--list", action="store_true")
     p.add_argument("--cores", type=int, default=8)
@@ -47,10 +54,17 @@ def main(argv: list[str] | None = None) -> int:
     if a.job not in job_names() or not a.tables_dir:
         p.error(f"unknown job {a.job!r} or missing TABLES_DIR")
     job = getattr(jobs, a.job)
-    if a.warehouse and "warehouse" not in inspect.signature(job).parameters:
-        p.error(f"{a.job} writes to no warehouse")
+    takes = inspect.signature(job).parameters
+    options = {k: v for k in ("warehouse", "file", "table", "step_records") if (v := getattr(a, k)) is not None}
+    for name in options:
+        if name not in takes:
+            p.error(f"{a.job} writes to no warehouse" if name == "warehouse" else f"{a.job} takes no {name}")
     spark = local_session(cores=a.cores)
-    df = job(spark, a.tables_dir, **({"warehouse": a.warehouse} if a.warehouse else {}))
+    if a.step_records:
+        asked = threading.Event()
+        signal.signal(signal.SIGINT, lambda *_: asked.set())
+        options["stop"] = asked.is_set
+    df = job(spark, a.tables_dir, **options)
     if a.output:
         df.write.mode("overwrite").parquet(a.output)
     else:

@@ -51,7 +51,7 @@ def _java_class_char(delim: str) -> str:
     return "\\t" if delim == "\t" else "\\" + delim
 
 
-def field_pattern(delim: str) -> str:
+def field_pattern(delim: str, quote: str = QUOTE) -> str:
     """Java regex matching one field preceded by ``delim``.
 
     Applied to ``delim + record`` every match consumes its leading delimiter,
@@ -61,7 +61,13 @@ def field_pattern(delim: str) -> str:
     taken literally.  Possessive quantifiers keep matching linear.
     """
     d = _java_class_char(delim)
-    return f'(?s){d}("(?:[^"]|"")*+"[^{d}]*+|[^{d}]*+)'
+    q = quote
+    return f'(?s){d}({q}(?:[^{q}]|{q}{q})*+{q}[^{d}]*+|[^{d}]*+)'
+
+
+def field_count(text: Column, delim: str, quote: str = QUOTE) -> Column:
+    """How many fields a record has under one delimiter and quote character."""
+    return F.regexp_count(F.concat(F.lit(delim), text), F.lit(field_pattern(delim, quote)))
 
 
 def split_raw(text: Column, delimiter: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import clubs as Cl
 from sluice.operators import commits as C
+from sluice.operators import dialects as D
 from sluice.operators import files as Fi
 from sluice.operators import profiles as P
 from sluice.operators import quality as Q
@@ -26,16 +27,22 @@ from sluice.operators import snapshots as S
 from sluice.operators import uploads as U
 from sluice.plans import load as L
 from sluice.plans.backfill import warehouse_backfill as run_backfill
+from sluice.plans.keyed import Reference
+from sluice.plans.keyed import load_with_keys as run_keyed
 from sluice.plans.merge import merge_uploads as run_merge
 from sluice.plans.publish import HISTORY_TABLE
 from sluice.plans.publish import gated_publish as run_gated_publish
+from sluice.plans.publish import publish_valid_history as run_valid_publish
 from sluice.plans.replay import replay_rejects as run_replay
 from sluice.plans.replay import without_length_limits
+from sluice.plans.single import LoadRefused
+from sluice.plans.single import load_csv_file as run_single
+from sluice.plans.types import type_changes, update_profiles
 from sluice.session import work_folder
 from sluice.sinks.files import read_dataset, write_dataset
 from sluice.sinks.metrics import METRICS_SCHEMA
 from sluice.sinks.tables import PathTables, replace_catalog_table
-from sluice.sources.landing import Landing
+from sluice.sources.landing import Landing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +124,16 @@ def promote_timestamps(spark, tables_dir):
     return Sc.promote_timestamps(land.landed_files, land.file_records)
 
 
+def convert_written_dates(spark, tables_dir):
+    land = _landing(spark, tables_dir)
+    return Sc.convert_written_dates(land.landed_files, land.file_records)
+
+
+def dialect_from_records(spark, tables_dir):
+    land = _landing(spark, tables_dir)
+    return D.dialect_from_records(land.landed_files, land.file_records)
+
+
 def schema_check(spark, tables_dir):
     land = _landing(spark, tables_dir)
     return Sc.schema_check(land.landed_files, land.target_columns)
@@ -414,20 +431,45 @@ def approx_column_cardinality(spark, tables_dir):
     return out
 
 
-def load_csv_file(spark, tables_dir, warehouse=None):
-    """Load the upload with the most records into its own target table."""
-    from sluice.plans.single import load_csv_file as run_single
+def load_csv_file(spark, tables_dir, warehouse=None, file=None, table=None, step_records=None, stop=lambda: False):
+    """Load one upload, named by id or path, into ``table`` (default: its own target table).
 
+    Without a name it is the upload with the most records.
+    """
     land = _landing(spark, tables_dir)
-    uploads = land.landed_files.where(F.col("target_table").isNotNull()).select("file_id")
-    biggest = (
-        land.file_records.join(uploads, "file_id", "left_semi")
-        .groupBy("file_id").count()
-        .orderBy(F.col("count").desc(), F.col("file_id")).limit(1).collect()
-    )
+    if file is None:
+        uploads = land.landed_files.where(F.col("target_table").isNotNull()).select("file_id")
+        named = land.file_records.join(uploads, "file_id", "left_semi").groupBy("file_id").count().orderBy(
+            F.col("count").desc(), "file_id")
+    else:
+        named = land.landed_files.where((F.col("file_id").cast("string") == str(file))
+                                        | (F.concat_ws("/", "folder", "file_name") == str(file)))
+    found = named.select("file_id").first()
+    if found is None:
+        raise LoadRefused(f"no upload {file or ''} is listed")
     out, staging = _places(spark, "load_csv_file", warehouse)
-    return run_single(spark, land.landed_files, land.file_records, land.target_columns,
-                      file_id=biggest[0].file_id, warehouse=out, staging=staging)
+    return run_single(spark, land.landed_files, land.file_records, land.target_columns, found.file_id, out, staging,
+                      table, step_records, stop)
+
+
+def load_with_keys(spark, tables_dir, warehouse=None):
+    """Load uploads so that ids are unique per table and players are registered."""
+    land = _landing(spark, tables_dir)
+    players = Reference("player_id", read_table(spark, tables_dir, "registered_players").select("player_id"))
+    return run_keyed(spark, land.landed_files, land.file_records, land.target_columns, players,
+                     *_places(spark, "load_with_keys", warehouse))
+
+
+def publish_valid_history(spark, tables_dir, warehouse=None):
+    land = _landing(spark, tables_dir)
+    return run_valid_publish(spark, land.landed_files, land.file_records, *_places(spark, "publish_valid_history", warehouse))
+
+
+def schema_evolution(spark, tables_dir, warehouse=None):
+    """Which file gave each folder's columns their types; ``warehouse`` keeps the profiles of files seen before."""
+    land = _landing(spark, tables_dir)
+    out, _ = _places(spark, "schema_evolution", warehouse)
+    return type_changes(land.landed_files, update_profiles(spark, land.landed_files, land.file_records, out))
 
 
 # ------------------------------------------------------------ commit log

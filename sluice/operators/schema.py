@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import typing as ty
 from sluice.functions.csvtext import null_if_token, unquote
+from sluice.functions.dates import date_parts, written_timestamp
 from sluice.functions.joins import join_small
 from sluice.operators.files import csv_header_scan, file_catalog
 from sluice.operators.records import parsed_records, readable_with_header
@@ -90,8 +91,8 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def column_values(file_records: DataFrame, files: DataFrame) -> DataFrame:
-    """(file_id, position, value) for every non-null value within the header.
+def column_values(file_records: DataFrame, files: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """(``keys``, position, value) for every non-null value within the header.
 
     Records with more fields than the header are skipped.
     """
@@ -99,9 +100,9 @@ def column_values(file_records: DataFrame, files: DataFrame) -> DataFrame:
     # Over-long records explode to nothing; no filter refers to the split, so
     # none is pushed below it to run it again.
     fields = F.when(F.col("n_fields") <= F.col("n_names"), F.col("raw"))
-    cells = recs.select("file_id", F.posexplode_outer(fields).alias("pos", "field"))
+    cells = recs.select(*keys, F.posexplode_outer(fields).alias("pos", "field"))
     return cells.select(
-        "file_id", (F.col("pos") + 1).cast("int").alias("position"),
+        *keys, (F.col("pos") + 1).cast("int").alias("position"),
         null_if_token(unquote(F.col("field"))).alias("value"),
     ).where(F.col("value").isNotNull())
 
@@ -122,7 +123,8 @@ def first_records(file_records: DataFrame, n: int) -> DataFrame:
     return recs.drop("_slice")
 
 
-def _infer(landed_files: DataFrame, file_records: DataFrame, sample_rows: int | None) -> DataFrame:
+def column_profiles(landed_files: DataFrame, file_records: DataFrame, sample_rows: int | None = None) -> DataFrame:
+    """Per file column how many values it has and how many fit each type and layout."""
     files = readable_with_header(file_catalog(landed_files))
     recs = file_records if sample_rows is None else first_records(file_records, sample_rows)
     counters = column_values(recs, files).groupBy("file_id", "position").agg(*fit_counters(F.col("value")))
@@ -134,19 +136,39 @@ def infer_schema(landed_files: DataFrame, file_records: DataFrame, sample_rows:
 
     With ``sample_rows`` only each file's first that many records are used.
     """
-    return _infer(landed_files, file_records, sample_rows).select(
+    return column_profiles(landed_files, file_records, sample_rows).select(
         "file_id", "position", "column_name", type_from_counters().alias("data_type")
     )
 
 
 def promote_timestamps(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
     """For text columns with values, the one date layout all values fit (or null)."""
-    c = _infer(landed_files, file_records, None)
+    c = column_profiles(landed_files, file_records, None)
     n = F.col("n_values")
     text = (n > 0) & (F.col("n_long") < n) & (F.col("n_double") < n) & (F.col("n_boolean") < n)
     return c.where(text).select("file_id", "position", "column_name", layout_from_counters().alias("layout"))
 
 
+def convert_written_dates(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
+    """Values of every column that holds nothing but dates, as timestamps.
+
+    Layouts may be mixed within a column, but two numbers before the year are
+    read one way in all of it: month first if every value is a date then, else
+    day first.  The choice comes from two counters per column.
+    """
+    files = readable_with_header(file_catalog(landed_files))
+    values = column_values(file_records, files, ("file_id", "record_no")).withColumn("parts", date_parts(F.col("value")))
+    both = values.withColumns({"month_first": written_timestamp(F.col("parts"), True),
+                               "day_first": written_timestamp(F.col("parts"), False)})
+    counted = both.groupBy("file_id", "position").agg(
+        F.count(F.lit(1)).alias("n"), F.count("month_first").alias("n_month"), F.count("day_first").alias("n_day"))
+    dates = counted.where("n IN (n_month, n_day)").select("file_id", "position", (F.col("n") == F.col("n_month")).alias("by_month"))
+    named = header_columns(files).join(dates, ["file_id", "position"])
+    stamp = F.when(F.col("by_month"), F.col("month_first")).otherwise(F.col("day_first"))
+    return join_small(both, named, ["file_id", "position"]).select(
+        "file_id", "record_no", "position", "column_name", stamp.alias("value"))
+
+
 # ------------------------------------------------------------ header checks
 
 def upload_files(landed_files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice.operators import uploads as U
 from sluice.operators.files import file_catalog
 from sluice.sinks.metrics import append_metrics, metrics_row
-from sluice.sinks.tables import PathTables
+from sluice.sinks.tables import PathTables, TableCommit
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,15 @@ def stage_judged(judged: DataFrame, path: str) -> DataFrame:
 def load_uploads(spark: SparkSession, landed_files: DataFrame, file_records: DataFrame,
                  target_columns: DataFrame, warehouse: str, staging: str,
                  only_files: DataFrame | None = None, tables: dict | None = None,
-                 record_success: bool = True) -> LoadResult:
+                 record_success: bool = True, commit: TableCommit | None = None) -> LoadResult:
     """Judge, stage and append every read upload (or only ``only_files``).
 
     Absent target tables are created first; kept rows are appended by
-    column name, rejects appended to the reject table, and one metrics row
-    recorded (``record_success=False`` leaves that of a successful load to the
-    caller).  Returns the per-record outcomes read from the staging table.
+    column name and rejects to the reject table, all in one commit, and one
+    metrics row recorded.  A load that died may be run again: its records are
+    there once.  Given a ``commit``, its caller adds to it and finishes it.
+    ``record_success=False`` leaves the metrics of a successful load to the
+    caller.  Returns the per-record outcomes read from the staging table.
     """
     start = time.time()
     status, n = "CRITICAL_ERROR", 0
@@ -80,11 +82,14 @@ def load_uploads(spark: SparkSession, landed_files: DataFrame, file_records: Dat
             log.info("created table %s", name)
         records = file_records if only_files is None else file_records.join(only_files, "file_id", "left_semi")
         staged = stage_judged(U.judged_records(landed_files, records, tables), staging)
+        own = commit or store.begin()
         for name, t in tables.items():
-            store.append(name, U.typed_rows(staged, t))
-        store.append(REJECTS_TABLE, U.reject_rows(staged))
+            own.append(name, U.typed_rows(staged, t))
+        own.append(REJECTS_TABLE, U.reject_rows(staged))
         outcomes = U.record_outcomes(staged)
         n = outcomes.count()
+        if commit is None:
+            own.finish()
         status = "SUCCESS"
         return LoadResult(outcomes, staged, tables, created)
     finally:

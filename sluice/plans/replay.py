@@ -34,17 +34,18 @@ def replay_rejects(spark: SparkSession, landed_files: DataFrame, file_records: D
     """Judge every open reject by ``tables`` again; returns file_id, record_no, target_table, outcome.
 
     Records that now pass ('loaded') are appended to their tables and noted as
-    settled, so that later replays leave them alone; the log itself is never
-    rewritten.  The others ('still_rejected') stay open.  Settling comes
-    last: a run that dies between the two steps must be undone by hand before
-    the next replay.
+    settled in the same commit, so that later replays leave them alone even if
+    this one dies; the log itself is never rewritten.  The others
+    ('still_rejected') stay open.
     """
     store = PathTables(spark, warehouse)
+    commit = store.begin()
     records = join_small(file_records, open_rejects(store), ["file_id", "record_no"], "left_semi")
     staged = stage_judged(U.judged_records(landed_files, records, tables), staging)
     for name, table in tables.items():
-        store.append(name, U.typed_rows(staged, table))
+        commit.append(name, U.typed_rows(staged, table))
     passed = F.col("outcome") == "kept"
-    store.append(SETTLED_TABLE, staged.where(passed).select("file_id", "record_no"))
+    commit.append(SETTLED_TABLE, staged.where(passed).select("file_id", "record_no"))
+    commit.finish()
     return staged.select("file_id", "record_no", "target_table",
                          F.when(passed, "loaded").otherwise("still_rejected").alias("outcome"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import uploads as U
 from sluice.operators.files import file_catalog
 from sluice.operators.schema import normalized_names
-from sluice.plans.load import load_uploads
+from sluice.plans.growing import load_new_records
 
 
 class LoadRefused(RuntimeError):
@@ -17,13 +19,17 @@ class LoadRefused(RuntimeError):
 
 def load_csv_file(spark: SparkSession, landed_files: DataFrame, file_records: DataFrame,
                   target_columns: DataFrame, file_id: int, warehouse: str, staging: str,
-                  table_name: str | None = None) -> DataFrame:
+                  table_name: str | None = None, step_records: int | None = None,
+                  stop: Callable[[], bool] = lambda: False) -> DataFrame:
     """Load file ``file_id`` into ``table_name`` (default: its target table).
 
     Fails for a missing or empty file and, when the table is listed in
     ``target_columns``, for a header lacking any of its columns, before
     anything is written.  An unlisted table is created from the types
-    inferred over this file alone.  Returns (record_no, outcome).
+    inferred over this file alone.  With ``step_records`` the load commits
+    after so many records and ends there if ``stop`` says so; the next run goes
+    on from that place.  Records loaded before are not loaded again.  Returns
+    (record_no, outcome) of this run's records.
     """
     one = landed_files.where(F.col("file_id") == file_id)
     info = file_catalog(one).collect()
@@ -45,6 +51,5 @@ def load_csv_file(spark: SparkSession, landed_files: DataFrame, file_records: Da
         missing = sorted(c.name for c in target.columns if c.name not in names)
         if missing:
             raise LoadRefused(f"{f.path} lacks required column(s) {missing} of table {table}")
-    result = load_uploads(spark, one, records, target_columns, warehouse, staging,
-                          tables={table: target})
+    result = load_new_records(spark, one, records, {table: target}, warehouse, staging, step_records, stop)
     return result.outcomes.select("record_no", "outcome")

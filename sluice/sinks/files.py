@@ -13,6 +13,7 @@ FORMATS = ("parquet", "csv")
 # fields, no trimming, null as an empty field, quoted newlines readable.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "quoteAll": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',

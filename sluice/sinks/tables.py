@@ -3,6 +3,12 @@
 Tables are either Parquet folders addressed by path, catalog tables, or
 JDBC tables.  Appends always select the target's columns by name, so a
 source with another column order or extra columns cannot shift values.
+
+A load adds to several tables.  So that a crash neither loses nor doubles
+records, it collects its rows in a ``TableCommit`` first: they are written
+aside, declared complete with one rename, and only then moved into the
+tables.  The next load completes the moves of one that died in between; rows
+never declared complete are never seen.
 """
 
 from __future__ import annotations
@@ -17,6 +23,11 @@ from pyspark.sql import types as T
 from sluice.sinks.files import swap_in
 
 
+# Folders of runs whose rows are still being written, and of complete ones.
+PENDING = "_pending"
+READY = "_ready"
+
+
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` by name and type; absent ones are null."""
     present = set(df.columns)
@@ -56,8 +67,38 @@ class PathTables:
         return self.spark.read.parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        schema = self.schema(name) if self.exists(name) else rows.schema
-        align(rows, schema).write.mode("append").parquet(self.path(name))
+        self.aligned(name, rows).write.mode("append").parquet(self.path(name))
+
+    def aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        return align(rows, self.schema(name)) if self.exists(name) else rows
+
+    def begin(self) -> "TableCommit":
+        """A new commit, after completing any that died while its files moved."""
+        for run in self._listed(self.path(READY)):
+            self.settle(run.getPath().getName())
+        return TableCommit(self, uuid.uuid4().hex)
+
+    def settle(self, run: str) -> None:
+        """Move the files of a complete run into their tables; each moves once, however often this is called."""
+        for table in self._listed(f"{self.path(READY)}/{run}"):
+            name = table.getPath().getName()
+            self._files().mkdirs(self._path(self.path(name)))
+            for part in self._listed(f"{self.path(READY)}/{run}/{name}"):
+                if part.getPath().getName().startswith("part-"):
+                    self._rename(part.getPath(), self._path(f"{self.path(name)}/{part.getPath().getName()}"))
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _listed(self, path: str) -> list:
+        return list(self._files().listStatus(self._path(path))) if self._files().exists(self._path(path)) else []
+
+    def _rename(self, source, target) -> None:
+        if not self._files().rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write ``rows`` beside the table and swap them in when complete; they may read the table itself."""
@@ -66,6 +107,30 @@ class PathTables:
         swap_in(self.spark, fresh, self.path(name))
 
 
+@dataclass(frozen=True)
+class TableCommit:
+    """Rows for any number of tables that are added together or not at all.
+
+    One load at a time may write to a warehouse.
+    """
+
+    store: PathTables
+    run: str
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.store.aligned(name, rows).write.mode("append").parquet(f"{self.store.path(PENDING)}/{self.run}/{name}")
+
+    def finish(self) -> None:
+        store, ready = self.store, f"{self.store.path(READY)}/{self.run}"
+        pending = store._path(f"{store.path(PENDING)}/{self.run}")
+        if not store._files().exists(pending):
+            return
+        store._files().mkdirs(store._path(store.path(READY)))
+        store._rename(pending, store._path(ready))
+        store.settle(self.run)
+        store._files().delete(store._path(ready), True)  # made by this run, and its rows have left it
+
+
 def replace_catalog_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Drop and recreate a catalog table holding ``rows``; reruns leave one copy."""
     writer = rows.write.mode("overwrite").format("parquet")
