@@ -37,7 +37,7 @@ class ChatTemplate:
 
 def cleaned(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    return turns.select("conv_id", "turn", F.xxhash64(role, text).alias("content"), role.alias("role"),
+    return turns.where("conv_id IS NOT NULL").select("conv_id", "turn", F.xxhash64(role, text).alias("content"), role.alias("role"),
                         text.alias("text"))
 
 

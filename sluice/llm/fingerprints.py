@@ -98,7 +98,7 @@ def with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
         resident, F.struct(before.alias("slice"), F.lit(True).alias("guest")))).otherwise(F.array(resident))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(visits).alias("v")).select(
         "v.slice", "v.guest", "doc_id", "text")
-    following = F.lead("text").over(Window.partitionBy("slice").orderBy("guest", "doc_id"))
+    following = F.lead("text").over(Window.partitionBy("slice").orderBy("guest", "doc_id", F.xxhash64("text")))
     return rows.withColumn("next_text", F.coalesce(following, F.lit("")))
 
 
@@ -128,17 +128,21 @@ def edit_stability(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_chars, edited_sha256, f0, f1, e0, e1 (edited text), near_edited, near_next.
     Documents without an id have no next one: their edited text just lacks the
-    last quarter, and near_next is null.
+    last quarter, and near_next is null.  Rows with the same id follow each
+    other in an order set by their texts.
     """
     measures = [F.length("text").cast("bigint").alias("n_chars"),
                 F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")]
-    texts = with_edited_tail(with_next(docs.where("doc_id IS NOT NULL")))
-    order = Window.partitionBy("slice").orderBy("guest", "doc_id")
+    texts = with_edited_tail(with_next(docs.where("doc_id IS NOT NULL"))).withColumn(
+        "pair", F.xxhash64("guest", "doc_id", "text", "next_text"))
+    # Of equal rows, those followed by another one come first, as in with_next.
+    order = Window.partitionBy("slice").orderBy("guest", "doc_id", "text_hash", "ends_copies")
     following = [F.coalesce(F.lead(c).over(order), F.col(c)) for c in PRINT]
-    compared = both_prints(texts, ["slice", "guest", "doc_id"]).withColumn(
-        "near_next", likeness([F.col(c) for c in PRINT], following)).where("NOT guest")
-    sizes = texts.where("NOT guest").select("slice", "doc_id", *measures)
-    named = sizes.join(compared, ["slice", "doc_id"]).drop("slice", "guest")
+    rows = texts.select("slice", "guest", "doc_id", "pair", F.xxhash64("text").alias("text_hash"),
+                        (F.col("text") != F.col("next_text")).alias("ends_copies"), *measures)
+    named = rows.join(both_prints(texts, ["slice", "pair"]), ["slice", "pair"]).withColumn(
+        "near_next", likeness([F.col(c) for c in PRINT], following)).where("NOT guest").drop(
+        "slice", "guest", "pair", "text_hash", "ends_copies")
 
     # Without an id, equal texts share one fingerprint.
     loose = with_edited_tail(docs.where("doc_id IS NULL").select(

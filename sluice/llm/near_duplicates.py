@@ -31,7 +31,8 @@ from sluice.llm.components import components
 from sluice.llm.hamming import pairs_within, signed
 from sluice.llm.storage import short_batches, written
 
-BLOCKS = 6
+# Fingerprints that may share a key of a block table by chance.
+PER_KEY = 16
 SEED = 42
 # Shingles voted on at once, which bounds memory for very long texts.
 BATCH = 1 << 16
@@ -85,6 +86,14 @@ def coordinates_close(left: Column, right: Column, radius: int) -> Column:
     return F.greatest(*apart) <= radius
 
 
+def blocks_for(fingerprints: int, radius: int) -> int:
+    """The fewest blocks whose tables have keys long enough for so many fingerprints."""
+    blocks = radius + 2
+    while blocks < 2 * radius and fingerprints > PER_KEY << 64 * (blocks - radius) // blocks:
+        blocks += 1
+    return blocks
+
+
 def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per document ``(id, fingerprint, component_id)``; the component is the smallest id reachable."""
@@ -98,7 +107,7 @@ def near_duplicates(docs: DataFrame, radius: int = 4, shingle: int = 4, id_col:
     def close(left, right) -> Column:
         return reduce(lambda a, b: a & b, [coordinates_close(left(p), right(p), radius) for p in pivots])
 
-    links = pairs_within(nodes, ["fingerprint"], "node", radius, BLOCKS, close, tuple(pivots))
+    links = pairs_within(nodes, ["fingerprint"], "node", radius, blocks_for(nodes.count(), radius), close, tuple(pivots))
     groups = components(links)
     labels = nodes.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))

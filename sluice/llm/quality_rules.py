@@ -4,8 +4,10 @@ Every text is measured once.  Two fixed base rules reject texts that are
 very short or mostly repeat themselves.  The other limits are learned: KLL
 quantile sketches summarize each measure per language and source.  Sketches
 are mergeable, so Spark combines them from every partition without moving
-rows, and a source with few rows borrows the merged sketch of its language,
-or of all rows.  A text fails when a measure lies far outside the middle
+rows.  A source's quartiles are averaged with those of its language, which
+count as much as ``PRIOR_ROWS`` rows, and these with those of all rows in the
+same way: a small source mostly follows its language, and one row more never
+changes its limits much.  A text fails when a measure lies far outside the middle
 half of its group; measures of an ordinary text never do, whatever the
 share of junk (as long as it stays under a quarter).
 
@@ -26,6 +28,7 @@ from sluice.llm.columns import let, without, words
 from sluice.llm.storage import written
 
 WINDOW = 8
+PRIOR_ROWS = 200
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -95,7 +98,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
 
 
-def adaptive_limits(measured: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES, least_rows: int = 200) -> DataFrame:
+def adaptive_limits(measured: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES,
+                    prior_rows: int = PRIOR_ROWS) -> DataFrame:
     """Per (lang, source) the lowest and highest accepted value of each rule.
 
     One row per group, from the sketches of rows that pass the base rules.
@@ -113,10 +117,14 @@ def adaptive_limits(measured: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES
     groups = own.join(named(lang, "lang"), F.col("lang").eqNullSafe(F.col("lang_lang")), "left")
 
     def limits(rule: AdaptiveRule) -> list[Column]:
-        sketch = (F.when(F.col("n") >= least_rows, F.col(rule.name))
-                  .when(F.col("lang_n") >= least_rows, F.col(f"lang_{rule.name}"))
-                  .otherwise(F.lit(every[rule.name]).cast("binary")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            wide = F.kll_sketch_get_quantile_double(F.lit(every[rule.name]).cast("binary"), F.lit(q))
+            for n, sketch in (("lang_n", f"lang_{rule.name}"), ("n", rule.name)):
+                own = F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
+                wide = (F.col(n) * own + prior_rows * wide) / (F.col(n) + prior_rows)
+            return wide
+
+        low, high = quartile(0.25), quartile(0.75)
         slack = rule.reach * F.greatest(high - low, F.lit(rule.least_spread))
         floor = low - slack if rule.two_sided else F.lit(float("-inf"))
         return [floor.alias(f"{rule.name}_low"), (high + slack).alias(f"{rule.name}_high")]

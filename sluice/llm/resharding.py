@@ -22,11 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.joins import join_small
 from sluice.llm.columns import without
 from sluice.llm.storage import written
 
-# Blocks per old shard and size class (powers of two).
+# Blocks per old shard and size class (powers of two), unless they would be larger than ``BLOCK_BYTES``.
 BLOCKS = 512
+BLOCK_BYTES = 16 << 20
+# Text in one new file, about.
+FILE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -109,15 +113,21 @@ def block_plan(sized: DataFrame, shards: int) -> tuple[DataFrame, list[Transfer]
 
 
 def reshard(rows: DataFrame, old_shard: Column, shards: int, id_col: str = "doc_id", text_col: str = "text",
-            files_per_shard: int = 16) -> tuple[DataFrame, list[Transfer]]:
-    """``rows`` with old_shard, size, shard and slot (gapless from 0 per shard)."""
+            file_bytes: int = FILE_BYTES) -> tuple[DataFrame, list[Transfer]]:
+    """``rows`` with old_shard, size, shard and slot (gapless from 0 per shard).
+
+    Blocks and files grow in number with the table, not in size.  Input columns
+    named like these are replaced.  A row is never split, however long its text.
+    """
     size_class = F.lit(40) - F.floor(F.log2(F.col("size"))).cast("int")
     sized = without(rows, "old_shard", "size", "shard", "slot", "_block").withColumns(
-        {"old_shard": old_shard.cast("int"), "size": row_size(F.col(text_col))}).withColumn(
-        "_block", size_class * BLOCKS + F.pmod(F.xxhash64(F.col(id_col), F.lit("block")), F.lit(BLOCKS)).cast("int"))
+        {"old_shard": old_shard.cast("int"), "size": row_size(F.col(text_col))})
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    blocks, files_per_shard = max(BLOCKS, total // BLOCK_BYTES), max(-(-total // (shards * file_bytes)), 4)
+    sized = sized.withColumn(
+        "_block", size_class * blocks + F.pmod(F.xxhash64(F.col(id_col), F.lit("block")), F.lit(blocks)))
     plan, transfers = block_plan(sized.select("old_shard", "_block", "size"), shards)
-    # At most BLOCKS rows per shard and size class, so the plan is small enough to broadcast.
-    placed = sized.join(F.broadcast(plan), ["old_shard", "_block"])
+    placed = join_small(sized, plan, ["old_shard", "_block"])
     by_file = placed.withColumn("_file", F.pmod("_block", F.lit(files_per_shard)))
     within = Window.partitionBy("shard", "_file", "old_shard", "_block").orderBy(id_col, F.xxhash64(text_col))
     slots = by_file.repartition("shard", "_file").withColumn(
