@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import uploads as U
+from sluice.operators.files import file_catalog
 from sluice.sinks.metrics import METRICS_SCHEMA, metrics_row
 from sluice.streaming.listing import BatchCounter, read_listing_stream, records_of, run_until_done
 
@@ -53,7 +54,9 @@ class UploadStream:
                 F.count_if(F.col("outcome") == "rejected").alias("rejected"),
                 F.count_if(F.col("outcome") == "file_refused").alias("refused"),
             )
-            self._write(counts, "counts", batch_id)
+            # A table counts from its first file that can be read, even if that has no records.
+            named = file_catalog(uploads).where("readable").select("target_table").distinct()
+            self._write(named.join(counts, "target_table", "left").fillna(0), "counts", batch_id)
             n = self.spark.read.parquet(f"{self.path('outcomes')}/batch_id={batch_id}").count()
             row = metrics_row("SUCCESS", 4, n, time.time() - start)
             self._write(self.spark.createDataFrame([row], METRICS_SCHEMA), "run_metrics", batch_id)

@@ -81,3 +81,20 @@ def test_inventory_stream_equals_batch(spark):
     stream.run(stop_after_batches=1)
     stream.run()
     assert sorted(stream.inventory().collect()) == sorted(Fi.folder_inventory(z.landed_files).collect())
+
+
+def test_tables_count_from_their_first_readable_file(spark):
+    from sluice.plans.load import resolve_tables
+    from sluice.session import work_folder
+    from sluice.streaming.uploads import UploadStream
+    from tests.landing import landing
+
+    target = [(t, "id", 1, "long", True, None) for t in ("payments", "refunds", "absent")]
+    z = landing(spark, [(1, "inbox/payments", "p.csv", "payments", "id", ["1", "x"]),
+                        (2, "inbox/refunds", "r.csv", "refunds", "id", []), (3, "inbox/absent", "a.csv", "absent", None, [])], target)
+    root = work_folder(spark, "test_counts")
+    z.landed_files.write.parquet(f"{root}/listing")
+    stream = UploadStream(spark, f"{root}/listing", z.file_records,
+                          resolve_tables(z.landed_files, z.file_records, z.target_columns), f"{root}/load")
+    stream.run()
+    assert {tuple(r) for r in stream.running_counts().collect()} == {("payments", 1, 1, 0), ("refunds", 0, 0, 0)}
