@@ -7,18 +7,24 @@ removed.
 1. Exact copies are found by a hash of the text: all their words repeat.
    Otherwise each window has a marker: the rarest-looking of its four-word
    phrases, chosen by content alone, so that equal windows have equal
-   markers.  A marker in two different texts confirms that something recurs.
-2. The confirmed markers are compiled into Aho-Corasick automata, each for
-   a bounded share of them, and the markers of every document stream through
-   each to locate all their occurrences.  Windows without a confirmed marker
-   are unique and need no further look.
-3. The located windows meet by a 64-bit hash of their words: a window goes
+   markers.
+2. Documents are packed into groups of some megabytes.  The markers of each
+   group meet those of all others, dealt by marker, and a marker in two
+   different texts confirms that something recurs.  Every group is told which
+   of its own markers are confirmed.
+3. Each group compiles these into an Aho-Corasick automaton of its own and
+   streams the markers of its documents through it to locate all their
+   occurrences.  Windows without a confirmed marker are unique and need no
+   further look.
+4. The located windows meet by a 64-bit hash of their words: a window goes
    if the smallest document with that hash is not its own.
-4. Each document is rewritten once without the covered words.
+5. Each document is rewritten once without the covered words.
 
-A passage shared by very many documents is thinned out before any shuffle:
-within a batch only the smallest document asks for it, the others already
-know an earlier one.
+Every text is read a fixed number of times, an automaton is never larger than
+its group's text, and no marker passes through the driver.  A passage shared
+by very many documents is thinned out before any shuffle: a group sends its
+marker for two texts at most, and only the smallest document asks for the
+window, the others already know an earlier one.
 
 Null texts have no words and stay null; texts shorter than a window stay as
 they are.  Repeated ids count as one document.  An empty table stays empty.
@@ -31,18 +37,19 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.llm.columns import WORD_GAPS, without
 from sluice.llm.storage import short_batches, written
-from sluice.session import work_folder
 
 WINDOW = 13
 PHRASE = 4
@@ -51,10 +58,10 @@ CODE_BITS = 12
 # Characters (of 64 each) that name a phrase in an automaton.  Two phrases
 # may share a name; that only costs a comparison.
 NAME_CHARS = 5
-# Markers per automaton: about 100 MB in each Python worker.
-MARKERS_PER_AUTOMATON = 800_000
-# Documents handled at once.
-BATCH = 1000
+# Bytes of text in a group of documents; a longer text has a group of its own.
+GROUP_BYTES = 1 << 22
+# Bytes of text whose markers are compared in one task.
+SHARE_BYTES = 1 << 25
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -137,33 +144,107 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
-    """Small lists of (key, text) in ascending order of key."""
+def packed_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of documents in ascending order of id, with their texts compressed together.
+
+    Of equal texts in a group only the first stays; the others are known as copies.
+    """
+    first = TaskContext.get().partitionId() << 32
+    packer = zstandard.ZstdCompressor(level=1)
+    n = 0
+    for batch in batches:
+        rows: dict[bytes, int] = {}
+        for doc_id, text in sorted(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            rows.setdefault(text, doc_id)
+        part, size = [], 0
+        for i, text in enumerate(rows, 1):
+            part.append(text)
+            size += len(text)
+            if i == len(rows) or size >= GROUP_BYTES:
+                ids = np.array([rows[t] for t in part], np.int64)
+                ends = np.cumsum([len(t) for t in part], dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([first + n]), pa.array([size]), pa.array([ids.tobytes()]), pa.array([ends.tobytes()]),
+                     pa.array([packer.compress(b"".join(part))])], names=["part", "size", "ids", "ends", "texts"])
+                part, size, n = [], 0, n + 1
+
+
+def documents(ids: bytes, ends: bytes, texts: bytes) -> Iterator[tuple[int, bytes]]:
+    """The documents of a packed group."""
+    whole, start = zstandard.ZstdDecompressor().decompress(texts), 0
+    for doc_id, end in zip(np.frombuffer(ids, np.int64).tolist(), np.frombuffer(ends, np.int64).tolist()):
+        yield doc_id, whole[start:end]
+        start = end
+
+
+def slices(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """``values`` as one binary value for each slice that starts at ``firsts``."""
+    offsets = np.r_[firsts, len(values)].astype(np.int32) * np.int32(values.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def heads(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
+
+
+def group_markers(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """The markers of every group, dealt to ``shares``.
+
+    A marker comes with 48 bits of a hash of the text that has it: 16 below
+    its own 48 bits in ``markers``, 32 in ``owners``.  It comes twice if
+    different texts of the group have it.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, BATCH):
-            rows = batch.slice(at, BATCH)
-            yield sorted(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
-
-
-def marker_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per marker and batch the smallest and largest key of a text with it."""
-    for docs in documents(batches):
-        markers, owners = [], []
-        for key, text in docs:
-            hashes, lengths = hashed_words(text)
-            if len(hashes) >= WINDOW:
-                phrases, places = window_markers(hashes, lengths)
-                own = np.unique(phrases[places])
-                markers.append(own)
-                owners.append(np.full(len(own), key))
-        if markers:
+        for part, ids, ends, texts in zip(*(c.to_pylist() for c in batch.columns)):
+            markers, owners = [], []
+            for _, text in documents(ids, ends, texts):
+                hashes, lengths = hashed_words(text)
+                if len(hashes) >= WINDOW:
+                    phrases, places = window_markers(hashes, lengths)
+                    own = np.unique(phrases[places])
+                    markers.append(own.astype(np.uint64))
+                    owners.append(np.full(len(own), xxhash.xxh3_64_intdigest(text), np.uint64))
+            if not markers:
+                continue
             marker, owner = np.concatenate(markers), np.concatenate(owners)
             order = np.argsort(marker, kind="stable")
             marker, owner = marker[order], owner[order]
-            first = np.flatnonzero(np.r_[True, marker[1:] != marker[:-1]])
+            first = heads(marker)
             last = np.r_[first[1:], len(marker)] - 1
-            yield pa.RecordBatch.from_arrays([pa.array(marker[first]), pa.array(owner[first]), pa.array(owner[last])],
-                                             names=["marker", "low", "high"])
+            chosen = np.r_[first, last[last > first]]
+            marker, owner = marker[chosen], owner[chosen]
+            share = ((marker * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            share, marker, owner = share[order], marker[order], owner[order]
+            first = heads(share)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(share[first]), pa.array(np.full(len(first), part)),
+                 slices(marker << np.uint64(16) | owner >> np.uint64(48), first), slices(owner.astype(np.uint32), first)],
+                names=["share", "part", "markers", "owners"])
+
+
+def confirmed_names(share: pa.Table) -> pa.Table:
+    """For each group the names of those of its markers that two different texts have."""
+    marked, owner = joined(share["markers"], np.uint64), joined(share["owners"], np.uint32)
+    counts = [len(m) // 8 for m in share["markers"].to_pylist()]
+    part = np.repeat(share["part"].to_numpy(), counts)
+    order = np.argsort(marked, kind="stable")
+    marked, owner, part = marked[order], owner[order], part[order]
+    marker = marked >> np.uint64(16)
+    first = heads(marker)
+    last = np.r_[first[1:], len(marker)] - 1
+    recurs = (marked[first] != marked[last]) | (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first))
+    kept = np.repeat(recurs, last - first + 1)
+    part, named = part[kept], names(marker[kept])
+    order = np.argsort(part, kind="stable")
+    part, named = part[order], named[order]
+    first = heads(part)
+    return pa.table({"part": part[first], "names": slices(named, first)})
 
 
 def names(phrases: np.ndarray) -> np.ndarray:
@@ -179,92 +260,64 @@ def spelled(named: np.ndarray) -> str:
     return out.tobytes().decode("latin-1")
 
 
-def bit_of(named: np.ndarray) -> np.ndarray:
-    """The bit that stands for each name in its byte of the bitmap."""
-    return np.left_shift(np.uint8(1), (named >> np.uint32(5) & np.uint32(7)).astype(np.uint8))
-
-
-_loaded: dict = {}
-
-
-def automaton(markers: bytes):
-    """``compiled`` markers, kept for the next task; the automaton before is freed first."""
-    if markers not in _loaded:
-        _loaded.clear()
-        pa.default_memory_pool().release_unused()
-        _loaded[markers] = compiled(markers)
-    return _loaded[markers]
-
-
-def compiled(markers: bytes):
-    """The Aho-Corasick automaton of packed marker names, and a bitmap (eight to a byte) of their upper 25 bits."""
-    import ahocorasick
-
-    named = np.frombuffer(markers, np.uint32)
-    present = np.zeros(1 << 22, np.uint8)
-    np.bitwise_or.at(present, named >> np.uint32(8), bit_of(named))
-    line = spelled(named)
+def compiled(named: np.ndarray) -> ahocorasick.Automaton:
+    """The automaton of marker names."""
+    line = spelled(np.unique(named))
     machine = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for i in range(0, len(line), NAME_CHARS):
         machine.add_word(line[i:i + NAME_CHARS])
     machine.make_automaton()
-    return machine, present
-
+    return machine
 
-def located_windows(phrases: np.ndarray, places: np.ndarray, machine, present: np.ndarray) -> np.ndarray:
-    """Starts of the windows whose marker the automaton finds.
 
-    Names that the bitmap rules out are not streamed.
-    """
-    if not len(machine):
-        return np.zeros(0, np.int64)
+def located_windows(phrases: np.ndarray, places: np.ndarray, machine: ahocorasick.Automaton) -> np.ndarray:
+    """Starts of the windows whose marker the automaton finds."""
     changes = np.r_[True, places[1:] != places[:-1]]
-    named = names(phrases[places[changes]])
-    possible = np.flatnonzero(present[named >> np.uint32(8)] & bit_of(named))
-    ends = np.fromiter((end for end, _ in machine.iter(spelled(named[possible]))), np.int64)
-    confirmed = np.zeros(len(named), bool)
-    confirmed[possible[ends // NAME_CHARS]] = True
+    line = spelled(names(phrases[places[changes]]))
+    ends = np.fromiter((end for end, _ in machine.iter(line)), np.int64)
+    confirmed = np.zeros(len(line) // NAME_CHARS, bool)
+    confirmed[ends // NAME_CHARS] = True
     return np.flatnonzero(confirmed[np.cumsum(changes) - 1])
 
 
-def packed_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([names(batch.column(0).to_numpy()).tobytes()])], names=["names"])
-
-
-def located_runs(batches: Iterator[pa.RecordBatch], markers: Broadcast) -> Iterator[pa.RecordBatch]:
+def located_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of located windows: ``window`` (hash), doc_id, first and end (window starts), and ``known``.
 
-    ``known`` runs already met a smaller document in this batch.  Others are
+    ``known`` runs already met a smaller document in their group.  Others are
     one window, or several equal ones in a row.
     """
-    machine, present = automaton(markers.value)
-    for docs in documents(batches):
-        parts = []
-        for doc_id, text in docs:
-            hashes, lengths = hashed_words(text)
-            if len(hashes) >= WINDOW:
-                starts = located_windows(*window_markers(hashes, lengths), machine, present)
-                if len(starts):
-                    parts.append((window_hashes(hashes, starts), np.full(len(starts), doc_id), starts))
-        if not parts:
-            continue
-        window, owner, start = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(window, kind="stable")
-        heads = np.r_[True, window[order][1:] != window[order][:-1]]
-        first_owner = np.empty_like(owner)
-        first_owner[order] = owner[order][heads][np.cumsum(heads) - 1]
-        known = owner > first_owner
-        # A row continues the one before if it is the next window of the same
-        # document and either both are known or both are the same window.
-        joins = (owner[1:] == owner[:-1]) & (start[1:] == start[:-1] + 1) & (known[1:] == known[:-1]) & (
-            known[1:] | (window[1:] == window[:-1]))
-        first = np.flatnonzero(np.r_[True, ~joins])
-        last = np.r_[first[1:], len(start)] - 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(window[first].view(np.int64)), pa.array(owner[first]), pa.array(start[first].astype(np.int32)),
-             pa.array((start[last] + 1).astype(np.int32)), pa.array(known[first])],
-            names=["window", "doc_id", "first", "end", "known"])
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, ends, texts, named = (c[i].as_py() for c in batch.columns)
+            machine = compiled(np.frombuffer(b"".join(named), np.uint32))
+            parts = []
+            for doc_id, text in documents(ids, ends, texts):
+                hashes, lengths = hashed_words(text)
+                if len(hashes) >= WINDOW:
+                    starts = located_windows(*window_markers(hashes, lengths), machine)
+                    if len(starts):
+                        parts.append((window_hashes(hashes, starts), np.full(len(starts), doc_id), starts))
+            if parts:
+                yield runs(*(np.concatenate(x) for x in zip(*parts)))
+
+
+def runs(window: np.ndarray, owner: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """The located windows of a group, in ascending order of document and start, as runs."""
+    order = np.argsort(window, kind="stable")
+    new = np.r_[True, window[order][1:] != window[order][:-1]]
+    first_owner = np.empty_like(owner)
+    first_owner[order] = owner[order][new][np.cumsum(new) - 1]
+    known = owner > first_owner
+    # A row continues the one before if it is the next window of the same
+    # document and either both are known or both are the same window.
+    joins = (owner[1:] == owner[:-1]) & (start[1:] == start[:-1] + 1) & (known[1:] == known[:-1]) & (
+        known[1:] | (window[1:] == window[:-1]))
+    first = np.flatnonzero(np.r_[True, ~joins])
+    last = np.r_[first[1:], len(start)] - 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(window[first].view(np.int64)), pa.array(owner[first]), pa.array(start[first].astype(np.int32)),
+         pa.array((start[last] + 1).astype(np.int32)), pa.array(known[first])],
+        names=["window", "doc_id", "first", "end", "known"])
 
 
 def without_ranges(text: bytes, firsts, ends) -> tuple[str, int, int]:
@@ -290,7 +343,6 @@ def without_ranges(text: bytes, firsts, ends) -> tuple[str, int, int]:
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()),
                             T.StructField("n_removed", T.LongType())]))
 def cut_text(text: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    _loaded.clear()  # all windows are located by now
     rows = [without_ranges(t, a, b) if a is not None and len(a) else (t.decode("utf-8", "replace"), len(t.split()), 0)
             for t, a, b in zip(text, firsts, ends)]
     return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
@@ -310,23 +362,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     short_batches(spark)
     texts = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    spans = texts.select(F.xxhash64("text"), "text").mapInArrow(marker_spans, "marker bigint, low bigint, high bigint")
-    confirmed = written(spans.groupBy("marker").agg(F.min("low").alias("low"), F.max("high").alias("high")).where(
-        "low < high").select("marker"), "confirmed-markers")
-    shards = max(-(-confirmed.count() // MARKERS_PER_AUTOMATON), 1)
-    path = work_folder(spark, "located-windows")
-    schema = "window bigint, doc_id bigint, first int, end int, known boolean"
-    for i in range(shards):
-        # Four bytes a marker: some megabytes at a time pass through the driver.
-        own = confirmed.where(F.pmod(F.xxhash64("marker"), F.lit(shards)) == i).mapInArrow(packed_names, "names binary")
-        markers = spark.sparkContext.broadcast(b"".join(bytes(r.names) for r in own.collect()))
-        located = texts.mapInArrow(lambda batches, m=markers: located_runs(batches, m), schema)
-        located.write.mode("append").option("compression", "zstd").parquet(path)
-        markers.destroy()
-    located = spark.read.schema(schema).parquet(path)
-    # Batches thinned out frequent windows, so no window has many rows here.
-    owner = F.min("doc_id").over(Window.partitionBy("window"))
-    later = located.where("NOT known").withColumn("owner", owner).where("doc_id > owner")
+    groups = written(texts.mapInArrow(
+        packed_groups, "part bigint, size bigint, ids binary, ends binary, texts binary"), "document-groups")
+    shares = (groups.agg(F.sum("size")).first()[0] or 0) // SHARE_BYTES + 1
+    confirmed = groups.select("part", "ids", "ends", "texts").mapInArrow(
+        lambda batches: group_markers(batches, shares), "share bigint, part bigint, markers binary, owners binary",
+    ).groupBy("share").applyInArrow(confirmed_names, "part bigint, names binary")
+    own = confirmed.groupBy("part").agg(F.collect_list("names").alias("names"))
+    # Never a broadcast: both sides grow with the texts.
+    located = written(groups.join(own.hint("merge"), "part").select("ids", "ends", "texts", "names").mapInArrow(
+        located_runs, "window bigint, doc_id bigint, first int, end int, known boolean"), "located-windows")
+    asking = located.where("NOT known")
+    owners = asking.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    later = asking.join(owners.hint("merge"), "window").where("doc_id > owner")
     columns = ["doc_id", "first", "end"]
     return located.where("known").select(*columns).union(later.select(*columns)).union(later_copies(texts)).groupBy(
         "doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
