@@ -44,7 +44,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -283,8 +283,8 @@ def located_windows(phrases: np.ndarray, places: np.ndarray, machine: ahocorasic
 def located_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of located windows: ``window`` (hash), doc_id, first and end (window starts), and ``known``.
 
-    ``known`` runs already met a smaller document in their group.  Others are
-    one window, or several equal ones in a row.
+    ``known`` runs already met a smaller document in their group and need no
+    hash.  Others are one window, or several equal ones in a row.
     """
     for batch in batches:
         for i in range(batch.num_rows):
@@ -314,8 +314,9 @@ def runs(window: np.ndarray, owner: np.ndarray, start: np.ndarray) -> pa.RecordB
         known[1:] | (window[1:] == window[:-1]))
     first = np.flatnonzero(np.r_[True, ~joins])
     last = np.r_[first[1:], len(start)] - 1
+    hashes = np.where(known, np.uint64(0), window)[first].view(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(window[first].view(np.int64)), pa.array(owner[first]), pa.array(start[first].astype(np.int32)),
+        [pa.array(hashes), pa.array(owner[first]), pa.array(start[first].astype(np.int32)),
          pa.array((start[last] + 1).astype(np.int32)), pa.array(known[first])],
         names=["window", "doc_id", "first", "end", "known"])
 
@@ -372,9 +373,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     # Never a broadcast: both sides grow with the texts.
     located = written(groups.join(own.hint("merge"), "part").select("ids", "ends", "texts", "names").mapInArrow(
         located_runs, "window bigint, doc_id bigint, first int, end int, known boolean"), "located-windows")
-    asking = located.where("NOT known")
-    owners = asking.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    later = asking.join(owners.hint("merge"), "window").where("doc_id > owner")
+    # A group asks once for a window, so even the most frequent one has few rows.
+    owner = F.min("doc_id").over(Window.partitionBy("window"))
+    later = located.where("NOT known").withColumn("owner", owner).where("doc_id > owner")
     columns = ["doc_id", "first", "end"]
     return located.where("known").select(*columns).union(later.select(*columns)).union(later_copies(texts)).groupBy(
         "doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
