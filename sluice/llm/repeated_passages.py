@@ -373,7 +373,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     # Never a broadcast: both sides grow with the texts.
     located = written(groups.join(own.hint("merge"), "part").select("ids", "ends", "texts", "names").mapInArrow(
         located_runs, "window bigint, doc_id bigint, first int, end int, known boolean"), "located-windows")
-    # A group asks once for a window, so even the most frequent one has few rows.
+    # A group asks once for a window, so the most frequent one has a row per group.
     owner = F.min("doc_id").over(Window.partitionBy("window"))
     later = located.where("NOT known").withColumn("owner", owner).where("doc_id > owner")
     columns = ["doc_id", "first", "end"]
