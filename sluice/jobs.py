@@ -19,6 +19,7 @@ from sluice.operators import clubs as Cl
 from sluice.operators import commits as C
 from sluice.operators import dialects as D
 from sluice.operators import files as Fi
+from sluice.operators import ledger as Le
 from sluice.operators import profiles as P
 from sluice.operators import quality as Q
 from sluice.operators import records as R
@@ -33,6 +34,7 @@ from sluice.plans.merge import merge_uploads as run_merge
 from sluice.plans.publish import HISTORY_TABLE
 from sluice.plans.publish import gated_publish as run_gated_publish
 from sluice.plans.publish import publish_valid_history as run_valid_publish
+from sluice.plans.refresh import refresh_history as run_refresh
 from sluice.plans.replay import replay_rejects as run_replay
 from sluice.plans.replay import without_length_limits
 from sluice.plans.single import LoadRefused
@@ -156,6 +158,21 @@ def consolidate_snapshots(spark, tables_dir):
     return spark.read.schema(run.rows.schema).parquet(path)
 
 
+def refresh_history(spark, tables_dir, warehouse=None, cutoff="2021-07-01 00:00:00"):
+    """The rows that files landed since ``cutoff`` add to the published history or change in it."""
+    land = _landing(spark, tables_dir)
+    root, _ = _places(spark, "refresh_history", warehouse)
+    before = land.landed_files.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    run_refresh(spark, before, land.file_records, root)
+    return run_refresh(spark, land.landed_files, land.file_records, root)
+
+
+def landing_ledger(spark, tables_dir):
+    land = _landing(spark, tables_dir)
+    tables = L.resolve_tables(land.landed_files, land.file_records, land.target_columns)
+    return Le.landing_ledger(land.landed_files, land.file_records, tables)
+
+
 def club_spells(spark, tables_dir):
     return Cl.club_spells(_history(spark, tables_dir))
 

@@ -250,3 +250,12 @@ SELECT file_id, folder, file_name, fifa_year,
            AS dropped,
        coalesce(list_sort(rn) = list_sort(prev) AND rn <> prev, false) AS reordered
 FROM ordered"""
+
+# What files landed since the middle of 2021 add to the history of the earlier ones, or change in it.
+HISTORY_CHANGES = f"""
+WITH complete AS ({CONSOLIDATED_HISTORY}),
+published AS ({CONSOLIDATED_HISTORY.replace("AND on_disk", "AND on_disk AND landed_at < TIMESTAMP '2021-07-01'")})
+SELECT c.*, CASE WHEN p.fifa_year IS NULL AND p.club_name IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM (SELECT * FROM complete EXCEPT SELECT * FROM published) c
+LEFT JOIN published p ON c.sofifa_id IS NOT DISTINCT FROM p.sofifa_id
+    AND c.fifa_year IS NOT DISTINCT FROM p.fifa_year AND c.club_name = p.club_name"""

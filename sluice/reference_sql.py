@@ -8,6 +8,7 @@ landing tables and compare it with the Spark job.
 from __future__ import annotations
 
 from sluice.operators import files_sql as fs
+from sluice.operators import ledger_sql as ls
 from sluice.operators import snapshots_sql as ss
 from sluice.operators import uploads_sql as us
 
@@ -71,6 +72,8 @@ REFERENCE_SQL = {
     "csv_folder_scan": ss.SNAPSHOT_FOLDER_RECORDS,
     "duplicate_files": fs.IDENTICAL_FILES,
     "header_drift": ss.HEADER_CHANGES,
+    "refresh_history": ss.HISTORY_CHANGES,
+    "landing_ledger": ls.RECORDS_PER_FATE,
 }
 
 
