@@ -6,8 +6,9 @@
 
 The job's result is written as Parquet to ``--output`` or its first rows
 are printed.  Jobs that load or publish write to ``--warehouse``, which
-later runs add to.  A single-file load that commits in steps ends after the
-current one on Ctrl+C, and the next run goes on from there.  A refused publish exits with 1.  ``python -m sluice
+later runs add to.  A stream, or a single-file load that commits in steps,
+ends after the current micro-batch or step on Ctrl+C, and the next run goes on
+from there.  A refused publish exits with 1.  ``python -m sluice
 --list`` names every job.
 """
 
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         if name not in takes:
             p.error(f"{a.job} writes to no warehouse" if name == "warehouse" else f"{a.job} takes no {name}")
     spark = local_session(cores=a.cores)
-    if a.step_records:
+    if "stop" in takes and ("step_records" not in takes or a.step_records):
         asked = threading.Event()
         signal.signal(signal.SIGINT, lambda *_: asked.set())
         options["stop"] = asked.is_set

@@ -45,6 +45,10 @@ from sluice.sinks.files import read_dataset, write_dataset
 from sluice.sinks.metrics import METRICS_SCHEMA
 from sluice.sinks.tables import PathTables, replace_catalog_table
 from sluice.sources.landing import Landing, read_table
+from sluice.streaming.inventory import InventoryStream
+from sluice.streaming.queue import ArrivalQueue
+from sluice.streaming.snapshots import SnapshotStream
+from sluice.streaming.uploads import UploadStream, settled_tables
 
 log = logging.getLogger(__name__)
 
@@ -508,6 +512,54 @@ def resume_after_stop(spark, tables_dir, warehouse=None):
                       *_places(spark, "resume_after_stop", warehouse))
 
 
+# --------------------------------------------------------------- streaming
+#
+# Each run queues the files that are new in the landing zone and streams what
+# is left.  With a ``warehouse``, a stopped stream goes on from its checkpoint
+# there.  ``stop`` is asked between micro-batches.
+
+def _upload_stream(spark, tables_dir, warehouse, stop) -> UploadStream:
+    land = _landing(spark, tables_dir)
+    out, _ = _places(spark, "upload_stream", warehouse)
+    queue = ArrivalQueue(spark, f"{out}/_queue")
+    queue.add(land.landed_files, land.file_records)
+    root = f"{out}/_upload_stream"
+    stream = UploadStream(spark, queue, settled_tables(spark, land, root), root)
+    stream.run(stop=stop)
+    return stream
+
+
+def resumable_load(spark, tables_dir, warehouse=None, stop=lambda: False):
+    """Outcome of every upload record streamed so far."""
+    return _upload_stream(spark, tables_dir, warehouse, stop).outcomes()
+
+
+def streaming_load_counts(spark, tables_dir, warehouse=None, stop=lambda: False):
+    """Kept, rejected and refused records per target table, as counted while uploads stream in."""
+    return _upload_stream(spark, tables_dir, warehouse, stop).running_counts()
+
+
+def streaming_consolidate_snapshots(spark, tables_dir, warehouse=None, stop=lambda: False):
+    """First-arrived row per player, season and club."""
+    land = _landing(spark, tables_dir)
+    out, _ = _places(spark, "snapshot_stream", warehouse)
+    queue = ArrivalQueue(spark, f"{out}/_queue")
+    queue.add(land.landed_files, land.file_records)
+    stream = SnapshotStream(spark, queue, f"{out}/_snapshot_stream")
+    stream.run(stop=stop)
+    return stream.history()
+
+
+def streaming_folder_inventory(spark, tables_dir, warehouse=None, stop=lambda: False):
+    """The folder inventory, kept current while listings stream in."""
+    out, _ = _places(spark, "inventory_stream", warehouse)
+    queue = ArrivalQueue(spark, f"{out}/_listing_queue")
+    queue.add(_landing(spark, tables_dir).landed_files)
+    stream = InventoryStream(spark, queue, f"{out}/_inventory_stream")
+    stream.run(stop=stop)
+    return stream.inventory()
+
+
 # ---------------------------------------------------------------- profiles
 
 def duplicate_record_census(spark, tables_dir):

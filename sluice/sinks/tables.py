@@ -74,30 +74,31 @@ class PathTables:
 
     def begin(self) -> "TableCommit":
         """A new commit, after completing any that died while its files moved."""
-        for run in self._listed(self.path(READY)):
+        for run in self.entries(self.path(READY)):
             self.settle(run.getPath().getName())
         return TableCommit(self, uuid.uuid4().hex)
 
     def settle(self, run: str) -> None:
         """Move the files of a complete run into their tables; each moves once, however often this is called."""
-        for table in self._listed(f"{self.path(READY)}/{run}"):
+        for table in self.entries(f"{self.path(READY)}/{run}"):
             name = table.getPath().getName()
-            self._files().mkdirs(self._path(self.path(name)))
-            for part in self._listed(f"{self.path(READY)}/{run}/{name}"):
+            self.file_system().mkdirs(self.hadoop_path(self.path(name)))
+            for part in self.entries(f"{self.path(READY)}/{run}/{name}"):
                 if part.getPath().getName().startswith("part-"):
-                    self._rename(part.getPath(), self._path(f"{self.path(name)}/{part.getPath().getName()}"))
+                    self.move(part.getPath(), self.hadoop_path(f"{self.path(name)}/{part.getPath().getName()}"))
 
-    def _path(self, path: str):
+    def hadoop_path(self, path: str):
         return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _files(self):
-        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _listed(self, path: str) -> list:
-        return list(self._files().listStatus(self._path(path))) if self._files().exists(self._path(path)) else []
+    def entries(self, path: str) -> list:
+        fs, folder = self.file_system(), self.hadoop_path(path)
+        return list(fs.listStatus(folder)) if fs.exists(folder) else []
 
-    def _rename(self, source, target) -> None:
-        if not self._files().rename(source, target):
+    def move(self, source, target) -> None:
+        if not self.file_system().rename(source, target):
             raise OSError(f"cannot move {source} to {target}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -122,13 +123,13 @@ class TableCommit:
 
     def finish(self) -> None:
         store, ready = self.store, f"{self.store.path(READY)}/{self.run}"
-        pending = store._path(f"{store.path(PENDING)}/{self.run}")
-        if not store._files().exists(pending):
+        pending = store.hadoop_path(f"{store.path(PENDING)}/{self.run}")
+        if not store.file_system().exists(pending):
             return
-        store._files().mkdirs(store._path(store.path(READY)))
-        store._rename(pending, store._path(ready))
+        store.file_system().mkdirs(store.hadoop_path(store.path(READY)))
+        store.move(pending, store.hadoop_path(ready))
         store.settle(self.run)
-        store._files().delete(store._path(ready), True)  # made by this run, and its rows have left it
+        store.file_system().delete(store.hadoop_path(ready), True)  # made by this run, and its rows have left it
 
 
 def replace_catalog_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:

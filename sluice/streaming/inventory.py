@@ -6,29 +6,30 @@ micro-batch rewrites the complete, folder-sized result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators.files import folder_inventory
-from sluice.streaming.listing import BatchCounter, read_listing_stream, run_until_done
+from sluice.streaming.listing import BatchCounter, run_until_done
+from sluice.streaming.queue import ArrivalQueue
 
 
 class InventoryStream:
-    def __init__(self, spark: SparkSession, listing_dir: str, root: str, max_files_per_trigger: int = 4):
+    def __init__(self, spark: SparkSession, queue: ArrivalQueue, root: str, slots_per_batch: int = 1):
         self.spark = spark
-        self.listing_dir = listing_dir
+        self.queue = queue
         self.root = root.rstrip("/")
-        self.max_files = max_files_per_trigger
+        self.slots_per_batch = slots_per_batch
 
     def start(self, counter: BatchCounter):
-        listing = read_listing_stream(self.spark, self.listing_dir, self.max_files)
-
         def each(batch: DataFrame, batch_id: int) -> None:
             counter.begin()
             batch.write.mode("overwrite").parquet(f"{self.root}/inventory")
             counter.finished()
 
         return (
-            folder_inventory(listing)
+            folder_inventory(self.queue.stream(self.slots_per_batch))
             .writeStream.outputMode("complete")
             .foreachBatch(each)
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -36,8 +37,8 @@ class InventoryStream:
             .start()
         )
 
-    def run(self, stop_after_batches: int | None = None) -> int:
-        return run_until_done(self.start, stop_after_batches)
+    def run(self, stop_after_batches: int | None = None, stop: Callable[[], bool] = lambda: False) -> int:
+        return run_until_done(self.start, stop_after_batches, stop)
 
     def inventory(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/inventory")

@@ -1,23 +1,20 @@
 """Incremental snapshot consolidation: first-arrived row per key, across restarts.
 
-Two chained streams:
-
-1. *stage*: listing stream -> per micro-batch, the batch's snapshot files
-   are read (only their records), typed and filled exactly as the batch
-   consolidation does, reduced to the first row per key within the batch
-   (a partial group limit, so a hot key costs one row per task), and
-   written under ``batch_id=<n>`` (a replay overwrites it);
-2. *keep*: the staged rows as a file stream -> a stateful aggregation per
-   consolidation key of the minimum (landed_at, file_id, record_no, row)
-   struct.  The state store holds one row per key seen so far; partial
-   aggregation combines a key's rows before the shuffle.  Because listings
-   arrive in landed order, a key's winner is fixed by its first arrival, so
-   each micro-batch appends only the keys that no earlier one has written,
-   under ``batch_id=<n>``.
+Each micro-batch takes whole files from the queue, types and fills their
+records exactly as the batch consolidation does, and keeps the first row per
+key (a partial group limit, so a hot key costs one row per task).  Because
+files come in the order of their arrival, a key written once is settled: only
+keys that no earlier micro-batch has written are added.
+
+The written history is the set of seen keys.  It is kept in one folder per
+season, which is part of the key, so a micro-batch reads the key columns of
+the seasons of its own files and nothing else.  It writes under
+``batch_id=<n>``; a replay overwrites that folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,92 +22,73 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import snapshots as S
-from sluice.streaming.listing import BatchCounter, read_listing_stream, records_of, run_until_done
+from sluice.sinks.tables import PathTables
+from sluice.streaming.listing import BatchCounter, run_until_done
+from sluice.streaming.queue import ArrivalQueue
 
 ARRIVAL_ORDER = ("landed_at", "file_id", "record_no")
 
 
-def _staged_schema(spec: S.SnapshotSpec) -> str:
-    money = set(spec.money_columns) | set(spec.integer_columns)
-    cols = [f"{c} {'bigint' if c in money else 'string'}" for c in spec.targets]
-    cols += [f"{spec.period_column} bigint", "landed_at timestamp_ntz", "file_id bigint", "record_no bigint"]
-    return ", ".join(cols)
-
-
 class SnapshotStream:
-    def __init__(self, spark: SparkSession, listing_dir: str, file_records: DataFrame, root: str,
-                 spec: S.SnapshotSpec = S.DEFAULT_SPEC, max_files_per_trigger: int = 2):
+    def __init__(self, spark: SparkSession, queue: ArrivalQueue, root: str, spec: S.SnapshotSpec = S.DEFAULT_SPEC,
+                 slots_per_batch: int = 1):
         self.spark = spark
-        self.listing_dir = listing_dir
-        self.file_records = file_records
+        self.queue = queue
         self.root = root.rstrip("/")
         self.spec = spec
-        self.max_files = max_files_per_trigger
+        self.slots_per_batch = slots_per_batch
 
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    # ------------------------------------------------------------ stage
-    def stage_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _written(self) -> DataFrame:
         spec = self.spec
-        records = records_of(self.file_records, batch)
-        stacked = S.stacked_rows(batch, records, spec, check=False, order_columns=("landed_at",))
-        filled = S.fill_values(stacked, spec)
-        first = S.keep_first(filled, spec.dedup_keys, [F.col(c) for c in ARRIVAL_ORDER])
-        cols = [*spec.targets, spec.period_column, *ARRIVAL_ORDER]
-        first.select(*cols).write.mode("overwrite").parquet(f"{self.path('staged')}/batch_id={batch_id}")
-
-    def start_stage(self, counter: BatchCounter):
-        def each(batch: DataFrame, batch_id: int) -> None:
-            counter.begin()
-            self.stage_batch(batch, batch_id)
-            counter.finished()
-
-        return (
-            read_listing_stream(self.spark, self.listing_dir, self.max_files)
-            .writeStream.foreachBatch(each)
-            .option("checkpointLocation", self.path("checkpoint_stage"))
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    # ------------------------------------------------------------- keep
-    def _winner(self) -> F.Column:
-        spec = self.spec
-        return F.min(F.struct(*ARRIVAL_ORDER, *[c for c in (*spec.targets, spec.period_column)
-                                                if c not in spec.dedup_keys]))
-
-    def start_keep(self, counter: BatchCounter):
+        numbers = {*spec.integer_columns, *spec.money_columns, spec.period_column, "batch_id"}
+        schema = T.StructType([T.StructField(c, T.LongType() if c in numbers else T.StringType())
+                               for c in (*spec.output_columns, "batch_id")])
+        if not PathTables(self.spark, self.root).exists("history"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("history"))
+
+    def seen_keys(self, seasons: list[int | None], batch_id: int) -> DataFrame:
+        """Keys of ``seasons`` that micro-batches before ``batch_id`` have written."""
+        season = F.col(self.spec.period_column)
+        wanted = season.isin([s for s in seasons if s is not None])
+        if None in seasons:
+            wanted = wanted | season.isNull()
+        return self._written().where((F.col("batch_id") < batch_id) & wanted).select(*self.spec.dedup_keys)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        staged = (
-            self.spark.readStream.schema(_staged_schema(spec) + ", batch_id bigint")
-            .option("maxFilesPerTrigger", self.max_files * 4)
-            .parquet(self.path("staged"))
-        )
-        kept = staged.groupBy(*spec.dedup_keys).agg(self._winner().alias("w"))
-
+        layout = S.snapshot_layout(batch, spec).where("kept")
+        seasons = [r[0] for r in layout.select(spec.period_column).distinct().collect()]
+        if not seasons:
+            return
+        files = batch.join(layout.select("file_id"), "file_id", "left_semi")
+        stacked = S.stacked_rows(batch, self.queue.records_of(files), spec, check=False, order_columns=("landed_at",))
+        first = S.keep_first(S.fill_values(stacked, spec), spec.dedup_keys, [F.col(c) for c in ARRIVAL_ORDER])
+        seen = self.seen_keys(seasons, batch_id)
+        same_key = reduce(lambda a, b: a & b, [first[k].eqNullSafe(seen[k]) for k in spec.dedup_keys])
+        fresh = first.join(seen, same_key, "left_anti").select(*spec.output_columns)
+        fresh.write.mode("overwrite").partitionBy(spec.period_column).parquet(f"{self.path('history')}/batch_id={batch_id}")
+
+    def start(self, counter: BatchCounter):
         def each(batch: DataFrame, batch_id: int) -> None:
             counter.begin()
-            winners = batch.select(*spec.dedup_keys, "w.*")
-            if batch_id > 0:  # keys of earlier batches have their row already
-                schema = T.StructType([*winners.schema.fields, T.StructField("batch_id", T.LongType())])
-                before = self.spark.read.schema(schema).parquet(self.path("history")).where(F.col("batch_id") < batch_id)
-                same_key = reduce(lambda a, b: a & b, [winners[k].eqNullSafe(before[k]) for k in spec.dedup_keys])
-                winners = winners.join(before, same_key, "left_anti")
-            winners.write.mode("overwrite").parquet(f"{self.path('history')}/batch_id={batch_id}")
+            self.process(batch, batch_id)
             counter.finished()
 
         return (
-            kept.writeStream.outputMode("update").foreachBatch(each)
-            .option("checkpointLocation", self.path("checkpoint_keep"))
+            self.queue.stream(self.slots_per_batch)
+            .writeStream.foreachBatch(each)
+            .option("checkpointLocation", self.path("checkpoint"))
             .trigger(availableNow=True)
             .start()
         )
 
-    def run(self, stop_after_batches: int | None = None) -> None:
-        run_until_done(self.start_stage, stop_after_batches)
-        run_until_done(self.start_keep, stop_after_batches)
+    def run(self, stop_after_batches: int | None = None, stop: Callable[[], bool] = lambda: False) -> int:
+        return run_until_done(self.start, stop_after_batches, stop)
 
     def history(self) -> DataFrame:
         """One row per key: its first-arrived row."""
-        return self.spark.read.parquet(self.path("history")).select(*self.spec.targets, self.spec.period_column)
+        return self._written().select(*self.spec.output_columns)

@@ -1,30 +1,25 @@
 """Streams stopped mid-way and restarted give exactly the batch results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import files as Fi
 from sluice.operators import snapshots as S
 from sluice.operators import uploads as U
 from sluice.session import work_folder
+from sluice.sinks.tables import PathTables
 from sluice.streaming.inventory import InventoryStream
+from sluice.streaming.queue import ArrivalQueue
 from sluice.streaming.snapshots import SnapshotStream
-from sluice.streaming.uploads import UploadStream
+from sluice.streaming.uploads import UploadStream, settled_tables
 from tests.landing import landing
 from tests.test_uploads import ROWS, TARGET
 
 
-def _listing(spark, landed, folder):
-    """One listing file per landed file, modification times in arrival order."""
-    n = landed.count()
-    landed.repartitionByRange(n, "landed_at", "file_id").write.mode("overwrite").parquet(folder)
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = sorted((s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
-    for i, p in enumerate(parts):
-        fs.setTimes(p, 1_700_000_000_000 + 1000 * i, -1)
-    return folder
+def _queue(spark, z, root, slots=3):
+    queue = ArrivalQueue(spark, f"{root}/queue")
+    assert queue.add(z.landed_files, z.file_records, least_slots=slots) >= slots - 1
+    return queue
 
 
 def _zone(spark):
@@ -41,9 +36,9 @@ def _zone(spark):
 def test_upload_stream_resumes_without_loss_or_repeats(spark):
     z = _zone(spark)
     root = work_folder(spark, "test_streaming")
-    listing = _listing(spark, z.landed_files, f"{root}/listing")
+    queue = _queue(spark, z, root)
     tables = U.collect_target_tables(U.target_schema_table(z.landed_files, z.file_records, z.target_columns))
-    stream = UploadStream(spark, listing, z.file_records, tables, f"{root}/load", max_files_per_trigger=1)
+    stream = UploadStream(spark, queue, tables, f"{root}/load")
     stream.run(stop_after_batches=1)
     stream.run()
     got = sorted(tuple(r) for r in stream.outcomes().select("file_id", "record_no", "target_table", "outcome").collect())
@@ -58,8 +53,8 @@ def test_upload_stream_resumes_without_loss_or_repeats(spark):
 def test_snapshot_stream_keeps_first_arrival(spark):
     z = _zone(spark)
     root = work_folder(spark, "test_streaming")
-    listing = _listing(spark, z.landed_files, f"{root}/listing")
-    stream = SnapshotStream(spark, listing, z.file_records, f"{root}/snap", max_files_per_trigger=1)
+    queue = _queue(spark, z, root)
+    stream = SnapshotStream(spark, queue, f"{root}/snap")
     stream.run(stop_after_batches=2)
     stream.run()
     got = {(r.sofifa_id, r.fifa_year, r.club_name): r.overall for r in stream.history().collect()}
@@ -76,25 +71,67 @@ def test_snapshot_stream_keeps_first_arrival(spark):
 def test_inventory_stream_equals_batch(spark):
     z = _zone(spark)
     root = work_folder(spark, "test_streaming")
-    listing = _listing(spark, z.landed_files, f"{root}/listing")
-    stream = InventoryStream(spark, listing, f"{root}/inv", max_files_per_trigger=2)
+    queue = _queue(spark, z, root)
+    stream = InventoryStream(spark, queue, f"{root}/inv")
     stream.run(stop_after_batches=1)
     stream.run()
     assert sorted(stream.inventory().collect()) == sorted(Fi.folder_inventory(z.landed_files).collect())
 
 
 def test_tables_count_from_their_first_readable_file(spark):
-    from sluice.plans.load import resolve_tables
-    from sluice.session import work_folder
-    from sluice.streaming.uploads import UploadStream
-    from tests.landing import landing
-
     target = [(t, "id", 1, "long", True, None) for t in ("payments", "refunds", "absent")]
     z = landing(spark, [(1, "inbox/payments", "p.csv", "payments", "id", ["1", "x"]),
                         (2, "inbox/refunds", "r.csv", "refunds", "id", []), (3, "inbox/absent", "a.csv", "absent", None, [])], target)
     root = work_folder(spark, "test_counts")
-    z.landed_files.write.parquet(f"{root}/listing")
-    stream = UploadStream(spark, f"{root}/listing", z.file_records,
-                          resolve_tables(z.landed_files, z.file_records, z.target_columns), f"{root}/load")
+    stream = UploadStream(spark, _queue(spark, z, root), settled_tables(spark, z, f"{root}/load"), f"{root}/load")
     stream.run()
     assert {tuple(r) for r in stream.running_counts().collect()} == {("payments", 1, 1, 0), ("refunds", 0, 0, 0)}
+
+
+def test_later_files_join_a_stream_that_was_stopped(spark):
+    z, root = _zone(spark), work_folder(spark, "test_streaming")
+    early = z.landed_files.where("file_id IN (1, 4)")
+    queue = ArrivalQueue(spark, f"{root}/queue")
+    queue.add(early, z.file_records)
+    stream = UploadStream(spark, queue, settled_tables(spark, z, f"{root}/load"), f"{root}/load")
+    assert stream.run(stop=lambda: True) == 0 and stream.outcomes().count() == 0
+    assert queue.add(z.landed_files, z.file_records) > 0
+    assert queue.add(z.landed_files, z.file_records) == 0  # all are queued
+    stream.run()
+    want = U.record_outcomes(U.judged_records(z.landed_files, z.file_records, stream.tables))
+    assert sorted(map(tuple, stream.outcomes().collect())) == sorted(map(tuple, want.collect()))
+    assert stream.run() == 0
+
+
+def test_files_left_out_by_a_crash_are_queued_once(spark, monkeypatch):
+    z, root = _zone(spark), work_folder(spark, "test_streaming")
+    queue, moved = ArrivalQueue(spark, f"{root}/queue"), []
+
+    def dies_after_one(store, source, target, move=PathTables.move):
+        if moved:
+            raise OSError("made up for this test")
+        moved.append(target)
+        move(store, source, target)
+
+    with monkeypatch.context() as m:
+        m.setattr(PathTables, "move", dies_after_one)
+        with pytest.raises(OSError):
+            queue.add(z.landed_files, z.file_records)
+    queue.add(z.landed_files, z.file_records)
+    assert sorted(r.file_id for r in queue.listed().collect()) == [1, 2, 3, 4, 5, 6]
+    records = queue.records_of(queue.listed())
+    assert sorted(map(tuple, records.select("file_id", "record_no").collect())) == sorted(
+        map(tuple, z.file_records.select("file_id", "record_no").collect()))
+
+
+def test_micro_batches_read_their_own_slots_and_seasons(spark):
+    z, root = _zone(spark), work_folder(spark, "test_streaming")
+    queue = _queue(spark, z, root)
+    stream = SnapshotStream(spark, queue, f"{root}/snap")
+    stream.run()
+    last = queue.listed().where("file_id = 6")
+    slot = last.first().slot
+    read = [f for f in queue.records_of(last).inputFiles() if "/records/" in f]
+    assert read and all(f"/slot={slot}/" in f for f in read)
+    plan = stream.seen_keys([2016], 9)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "fifa_year" in plan.split("PartitionFilters:")[1].split("]")[0]
