@@ -41,6 +41,8 @@ class QualityModel:
     bad: bytes
     center: tuple[float, ...]
     spread: tuple[float, ...]
+    low: tuple[float, ...]
+    high: tuple[float, ...]
     weights: tuple[float, ...]
 
 
@@ -142,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_col: s
     features, (good, bad) = np.array(features), dictionaries(None)
     center, spread = features.mean(0), features.std(0) + 1e-6
     weights = fitted_logistic(design(features, center, spread), np.array(y, float))
-    return QualityModel(good, bad, tuple(center), tuple(spread), tuple(weights))
+    return QualityModel(good, bad, tuple(center), tuple(spread), tuple(features.min(0)), tuple(features.max(0)),
+                        tuple(weights))
 
 
 def score(text: Column, model: QualityModel, spark: SparkSession) -> Column:
@@ -155,7 +158,8 @@ def score(text: Column, model: QualityModel, spark: SparkSession) -> Column:
         m = shared.value
         if texts.empty:
             return pd.Series([], dtype=float)
-        features = np.array([size_features(t, m.good, m.bad) for t in texts])
+        # A text that a dictionary was built from compresses better than any the calibration has seen.
+        features = np.clip([size_features(t, m.good, m.bad) for t in texts], m.low, m.high)
         return pd.Series(probability(design(features, m.center, m.spread), m.weights))
 
     return scored(F.coalesce(text, F.lit("")).cast("binary"))
