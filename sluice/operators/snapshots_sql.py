@@ -51,19 +51,23 @@ tokens AS (
            rn
     FROM valued
 ),
+integers AS (
+    SELECT *, list_transform(vals, lambda v: CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN v END) AS ints
+    FROM tokens
+),
 stacked AS (
     SELECT file_id, folder, file_name, record_no,
-           CAST(vals[list_position(rn, 'sofifa_id')] AS BIGINT) AS sofifa_id,
+           CAST(ints[list_position(rn, 'sofifa_id')] AS BIGINT) AS sofifa_id,
            vals[list_position(rn, 'short_name')] AS short_name,
-           CAST(vals[list_position(rn, 'overall')] AS BIGINT) AS overall,
-           CAST(vals[list_position(rn, 'potential')] AS BIGINT) AS potential,
+           CAST(ints[list_position(rn, 'overall')] AS BIGINT) AS overall,
+           CAST(ints[list_position(rn, 'potential')] AS BIGINT) AS potential,
            CAST(vals[list_position(rn, 'value_eur')] AS DOUBLE) AS value_eur,
            CAST(vals[list_position(rn, 'wage_eur')] AS DOUBLE) AS wage_eur,
-           CAST(vals[list_position(rn, 'age')] AS BIGINT) AS age,
+           CAST(ints[list_position(rn, 'age')] AS BIGINT) AS age,
            vals[list_position(rn, 'club_name')] AS club_name,
            vals[list_position(rn, 'nationality_name')] AS nationality_name,
            fifa_year
-    FROM tokens
+    FROM integers
 ),
 filled AS (
     SELECT file_id, folder, file_name, record_no, sofifa_id, short_name, overall, potential,

@@ -87,6 +87,13 @@ def test_fails_without_any_kept_file(spark):
         S.consolidate_snapshots(z.landed_files, z.file_records)
 
 
+def test_text_in_an_integer_column_is_null(spark):
+    # Made-up record: it lost its last field and gained another.
+    z = landing(spark, [(1, "raw/players/f", "players_20.csv", None, "club_name,age,sofifa_id", ["Reds,20,7", "Blues,x1,surplus"])])
+    rows = S.consolidate_snapshots(z.landed_files, z.file_records).select("sofifa_id", "age", "club_name").collect()
+    assert {tuple(r) for r in rows} == {(7, 20, "Reds"), (None, None, "Blues")}
+
+
 def test_fails_on_text_money(spark):
     z = landing(spark, [(1, "raw/players/f", "players_15.csv", None, "sofifa_id,value_eur", ["1,abc"])])
     with pytest.raises(PySparkException, match="non-numeric value in value_eur"):
