@@ -3,8 +3,8 @@
 Records are joined to the per-file catalog (broadcast after a size check,
 see :mod:`sluice.functions.joins`) and split with the file's delimiter in
 one projection.  There is one scan of the record table whatever the number
-of files or distinct headers, and no shuffle on the file id, so a single
-very large file is spread over as many tasks as its records fill.
+of files or distinct headers, and no shuffle on the file id alone, so a
+single very large file is spread over as many tasks as its records fill.
 """
 
 from __future__ import annotations
@@ -17,6 +17,20 @@ from sluice.functions.joins import join_small
 from sluice.operators.files import file_catalog
 
 
+# Records whose fields one task splits and checks.
+RECORDS_PER_TASK = 100_000
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """``records`` dealt evenly over enough tasks.
+
+    Splitting and checking fields takes far longer than reading, and a small
+    part of a Parquet file can hold millions of records.
+    """
+    tasks = -(-records.count() // RECORDS_PER_TASK)
+    return records.repartition(tasks, "file_id", "record_no") if tasks > 1 else records
+
+
 def parsed_records(file_records: DataFrame, files: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Non-blank records of ``files`` with their raw fields.
 
@@ -26,7 +40,7 @@ def parsed_records(file_records: DataFrame, files: DataFrame, delimiter: str | N
     files instead of each file's detected one; the records are then split
     before the join, so a filter on the field count never re-runs the split.
     """
-    recs = file_records.where(F.col("text") != "").select("file_id", "record_no", "text")
+    recs = spread(file_records.select("file_id", "record_no", "text")).where(F.col("text") != "")
     if delimiter is not None:
         recs = recs.withColumn("raw", split_raw(F.col("text"), delimiter))
         joined = join_small(recs, files, "file_id")

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from sluice.operators import records as R
 from sluice.operators import schema as Sc
 from sluice.operators import uploads as U
 from tests.landing import landing
@@ -117,3 +118,10 @@ def test_single_file_load_fails_before_writing(spark):
     created = load_csv_file(spark, z.landed_files, z.file_records, z.target_columns, 4, f"{out}/wh", f"{out}/stage4")
     assert {r.outcome for r in created.collect()} == {"kept"}
     assert spark.read.parquet(f"{out}/wh/newtable").dtypes == [("a", "bigint"), ("b", "string")]
+
+
+def test_records_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "RECORDS_PER_TASK", 100)
+    z = landing(spark, [(1, "inbox/notes", "n.csv", "notes", "id,note", [f"{i},x" for i in range(1000)])])
+    dealt = R.spread(z.file_records.coalesce(1))
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.distinct().count() == 1000
