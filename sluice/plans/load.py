@@ -1,10 +1,10 @@
 """Load uploads into their target tables with rejects and run metrics.
 
 The judged records are computed once and written as a staging table in
-the shared work folder, partitioned by target table.  That cuts the
-lineage (a lost executor re-reads staged files instead of re-parsing the
-landing zone) and lets each target table's append read only its own
-partition.
+the shared work folder.  That cuts the lineage (a lost executor re-reads
+staged files instead of re-parsing the landing zone), and each later step
+reads only the columns it needs.  The table isn't partitioned by target
+table: Spark would sort the wide rows of every task for that, in memory.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def stage_judged(judged: DataFrame, path: str) -> DataFrame:
     cols = ["file_id", "record_no", "target_table", "outcome", "reasons", "values",
             "folder", "file_name", "nnames", "raw", "n_fields", "n_names"]
     rows = judged.select(*cols)
-    rows.write.mode("overwrite").partitionBy("target_table").parquet(path)
+    rows.write.mode("overwrite").parquet(path)
     return judged.sparkSession.read.schema(rows.schema).parquet(path)
 
 

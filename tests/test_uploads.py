@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from sluice.operators import records as R
 from sluice.operators import schema as Sc
 from sluice.operators import uploads as U
+from sluice.plans.load import stage_judged
 from tests.landing import landing
 
 TARGET = [
@@ -125,3 +126,11 @@ def test_records_are_dealt_over_tasks(spark, monkeypatch):
     z = landing(spark, [(1, "inbox/notes", "n.csv", "notes", "id,note", [f"{i},x" for i in range(1000)])])
     dealt = R.spread(z.file_records.coalesce(1))
     assert dealt.rdd.getNumPartitions() == 10 and dealt.distinct().count() == 1000
+
+
+def test_staged_records_lie_in_one_folder(spark, tmp_path):
+    tables, judged = _judge(_zone(spark))
+    staged = stage_judged(judged, f"{tmp_path}/staged")
+    assert staged.where("outcome = 'kept' AND target_table = 'payments'").count() == 4
+    # Folders by table would need every task to sort its rows.
+    assert not [d for d in (tmp_path / "staged").iterdir() if d.is_dir()]
