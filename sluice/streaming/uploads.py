@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sluice.operators import uploads as U
 from sluice.operators.files import file_catalog
+from sluice.plans.load import stage_judged
 from sluice.sinks.metrics import METRICS_SCHEMA, metrics_row
 from sluice.sinks.tables import PathTables
 from sluice.sources.landing import Landing
@@ -67,24 +68,23 @@ class UploadStream:
 
     def _load(self, uploads: DataFrame, named: set[str], batch_id: int) -> int:
         """Write what becomes of the records of ``uploads``, which go to the tables ``named``; returns their number."""
-        judged = U.judged_records(uploads, self.queue.records_of(uploads), self.tables).persist()
-        try:
-            outcomes = U.record_outcomes(judged)
-            self._write(outcomes, "outcomes", batch_id)
-            for name in sorted(named & self.tables.keys()):
-                self._write(U.typed_rows(judged, self.tables[name]), f"tables/{name}", batch_id)
-            self._write(U.reject_rows(judged), "rejects", batch_id)
-            counts = outcomes.groupBy("target_table").agg(
-                F.count_if(F.col("outcome") == "kept").alias("kept"),
-                F.count_if(F.col("outcome") == "rejected").alias("rejected"),
-                F.count_if(F.col("outcome") == "file_refused").alias("refused"),
-            )
-            # A table counts from its first file that can be read, even if that has no records.
-            read = file_catalog(uploads).where("readable").select("target_table").distinct()
-            self._write(read.join(counts, "target_table", "left").fillna(0), "counts", batch_id)
-            return self.spark.read.parquet(f"{self.path('outcomes')}/batch_id={batch_id}").count()
-        finally:
-            judged.unpersist()
+        # Staged, not cached: a cached partition is read whole by every step, whatever columns it needs.
+        judged = stage_judged(U.judged_records(uploads, self.queue.records_of(uploads), self.tables),
+                              f"{self.path('staging')}/batch_id={batch_id}")
+        outcomes = U.record_outcomes(judged)
+        self._write(outcomes, "outcomes", batch_id)
+        for name in sorted(named & self.tables.keys()):
+            self._write(U.typed_rows(judged, self.tables[name]), f"tables/{name}", batch_id)
+        self._write(U.reject_rows(judged), "rejects", batch_id)
+        counts = outcomes.groupBy("target_table").agg(
+            F.count_if(F.col("outcome") == "kept").alias("kept"),
+            F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+            F.count_if(F.col("outcome") == "file_refused").alias("refused"),
+        )
+        # A table counts from its first file that can be read, even if that has no records.
+        read = file_catalog(uploads).where("readable").select("target_table").distinct()
+        self._write(read.join(counts, "target_table", "left").fillna(0), "counts", batch_id)
+        return outcomes.count()
 
     def start(self, counter: BatchCounter):
         def each(batch: DataFrame, batch_id: int) -> None:

@@ -50,6 +50,17 @@ def test_upload_stream_resumes_without_loss_or_repeats(spark):
     assert counts == {"payments": (kept, len([w for w in want if w[3] == "rejected"]), 1)}
 
 
+def test_upload_stream_caches_nothing(spark, monkeypatch):
+    z, root = _zone(spark), work_folder(spark, "test_streaming")
+    queue = _queue(spark, z, root)
+    tables = U.collect_target_tables(U.target_schema_table(z.landed_files, z.file_records, z.target_columns))
+    cached = []
+    monkeypatch.setattr(type(z.file_records), "persist", lambda df, *level: cached.append(df) or df)
+    stream = UploadStream(spark, queue, tables, f"{root}/load")
+    stream.run()
+    assert stream.outcomes().count() > 0 and not cached
+
+
 def test_snapshot_stream_keeps_first_arrival(spark):
     z = _zone(spark)
     root = work_folder(spark, "test_streaming")
