@@ -90,10 +90,12 @@ _QUOTED_START = '(?s)^"((?:[^"]|"")*+)"(.+)\\z'
 def unquote(raw: Column) -> Column:
     """Turn one raw field into its value: strip enclosing quotes, undouble inner ones.
 
-    Text after the closing quote is kept behind the quoted part.
+    Text after the closing quote is kept behind the quoted part.  Most fields
+    have no quote and are told by their first character, without a pattern.
     """
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.rlike(_QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).when(
+    return F.when(~raw.startswith(QUOTE), raw).when(
+        raw.rlike(_QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).when(
         raw.rlike(_QUOTED_START),
         F.concat(F.replace(F.regexp_extract(raw, _QUOTED_START, 1), F.lit('""'), F.lit('"')),
                  F.regexp_extract(raw, _QUOTED_START, 2)),

@@ -18,6 +18,7 @@ from sluice.functions.dates import date_parts, written_timestamp
 from sluice.functions.joins import join_small
 from sluice.operators.files import csv_header_scan, file_catalog
 from sluice.operators.records import parsed_records, readable_with_header
+from sluice.session import checkpoint_root
 
 # White space stripped from names: Unicode white space and the ASCII
 # information separators, as str.strip() does.
@@ -91,20 +92,23 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def column_values(file_records: DataFrame, files: DataFrame, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
+def column_values(file_records: DataFrame, files: DataFrame, keys: tuple[str, ...] = ("file_id",),
+                  columns: DataFrame | None = None) -> DataFrame:
     """(``keys``, position, value) for every non-null value within the header.
 
-    Records with more fields than the header are skipped.
+    Records with more fields than the header are skipped.  ``columns``
+    (file_id, position and more) names the only columns to take; what else it
+    has is carried along.
     """
     recs = parsed_records(file_records, files.select("file_id", "delimiter", "names"))
     # Over-long records explode to nothing; no filter refers to the split, so
     # none is pushed below it to run it again.
     fields = F.when(F.col("n_fields") <= F.col("n_names"), F.col("raw"))
-    cells = recs.select(*keys, F.posexplode_outer(fields).alias("pos", "field"))
-    return cells.select(
-        *keys, (F.col("pos") + 1).cast("int").alias("position"),
-        null_if_token(unquote(F.col("field"))).alias("value"),
-    ).where(F.col("value").isNotNull())
+    cells = recs.select(*keys, F.posexplode_outer(fields).alias("pos", "field")).select(
+        *keys, (F.col("pos") + 1).cast("int").alias("position"), "field")
+    if columns is not None:
+        cells = join_small(cells, columns, ["file_id", "position"])
+    return cells.withColumn("value", null_if_token(unquote(F.col("field")))).drop("field").where(F.col("value").isNotNull())
 
 
 def first_records(file_records: DataFrame, n: int) -> DataFrame:
@@ -154,18 +158,21 @@ def convert_written_dates(landed_files: DataFrame, file_records: DataFrame) -> D
 
     Layouts may be mixed within a column, but two numbers before the year are
     read one way in all of it: month first if every value is a date then, else
-    day first.  The choice comes from two counters per column.
+    day first.  The choice comes from two counters per column, kept in the
+    checkpoint folder, so that only values of date columns are read again.
     """
     files = readable_with_header(file_catalog(landed_files))
-    values = column_values(file_records, files, ("file_id", "record_no")).withColumn("parts", date_parts(F.col("value")))
-    both = values.withColumns({"month_first": written_timestamp(F.col("parts"), True),
-                               "day_first": written_timestamp(F.col("parts"), False)})
-    counted = both.groupBy("file_id", "position").agg(
-        F.count(F.lit(1)).alias("n"), F.count("month_first").alias("n_month"), F.count("day_first").alias("n_day"))
+    values = column_values(file_records, files, ("file_id", "record_no"))
+    parts = F.col("parts")
+    counted = values.withColumn("parts", date_parts(F.col("value"))).groupBy("file_id", "position").agg(
+        F.count(F.lit(1)).alias("n"), F.count(written_timestamp(parts, True)).alias("n_month"),
+        F.count(written_timestamp(parts, False)).alias("n_day"))
     dates = counted.where("n IN (n_month, n_day)").select("file_id", "position", (F.col("n") == F.col("n_month")).alias("by_month"))
-    named = header_columns(files).join(dates, ["file_id", "position"])
-    stamp = F.when(F.col("by_month"), F.col("month_first")).otherwise(F.col("day_first"))
-    return join_small(both, named, ["file_id", "position"]).select(
+    checkpoint_root(landed_files.sparkSession)
+    named = header_columns(files).join(dates, ["file_id", "position"]).checkpoint()
+    stamp = F.when(F.col("by_month"), written_timestamp(parts, True)).otherwise(written_timestamp(parts, False))
+    found = column_values(file_records, files, ("file_id", "record_no"), named)
+    return found.withColumn("parts", date_parts(F.col("value"))).select(
         "file_id", "record_no", "position", "column_name", stamp.alias("value"))
 
 

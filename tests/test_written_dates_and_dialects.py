@@ -28,6 +28,12 @@ def test_written_dates(spark):
     }
 
 
+def test_records_are_split_once_more_after_date_columns_are_known(spark):
+    z = landing(spark, [(1, "raw/f", "a.csv", None, "day,n", ["2020-01-01,5", "2 May 2020,6"])])
+    plan = convert_written_dates(z.landed_files, z.file_records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
+
+
 def test_dialect_comes_from_the_records(spark):
     z = landing(spark, [
         (1, "raw/f", "title.csv", None, "Report, spring, draft", ["a;b", "c;d", "", "e;f;g"]),
