@@ -55,7 +55,7 @@ def published_rows(spark: SparkSession, warehouse: str, seasons: list | None = N
         "basePath", root).parquet(*sorted({f"{root}/run={r.run}" for r in newest}))
     current = F.lit(False)
     for season, run in newest:
-        current = current | ((F.col("run") == run) & F.col(spec.period_column).eqNullSafe(F.lit(season).cast("bigint")))
+        current = current | (F.col(spec.period_column).eqNullSafe(F.lit(season).cast("bigint")) & (F.col("run") == run))
     return parts.where(current).select(schema.names)
 
 

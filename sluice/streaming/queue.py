@@ -74,7 +74,7 @@ class ArrivalQueue:
         first = max(newest, int(time.time() * 1000) - 1000 * (len(parts) + 1)) + 1000
         for i, part in enumerate(parts):
             fs.setTimes(part, first + 1000 * i, -1)
-            store.move(part, store.hadoop_path(f"{store.path('listing')}/{run}-{i:08d}.parquet"))
+            store._rename(part, store.hadoop_path(f"{store.path('listing')}/{run}-{i:08d}.parquet"))
         return len(parts)
 
     def listed(self) -> DataFrame:
