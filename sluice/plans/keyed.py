@@ -56,7 +56,7 @@ def load_with_keys(spark: SparkSession, landed_files: DataFrame, file_records: D
     tables = resolve_tables(files, file_records, target_columns)
     store = PathTables(spark, warehouse)
     commit = store.begin()
-    staged = stage_judged(U.judged_records(files, file_records, tables), f"{staging}/judged").where("outcome = 'kept'")
+    staged = stage_judged(U.judged_records(files, file_records, tables), f"{staging}/judged", raw_of=("kept",)).where("outcome = 'kept'")
     staged = join_small(staged, files.select("file_id", "landed_at"), "file_id").withColumns({
         "row_id": _value(tables, keys), "player": _value(tables, dict.fromkeys(keys, players.column))})
     known = players.known.toDF("player").withColumn("registered", F.lit(True))

@@ -134,3 +134,17 @@ def test_staged_records_lie_in_one_folder(spark, tmp_path):
     assert staged.where("outcome = 'kept' AND target_table = 'payments'").count() == 4
     # Folders by table would need every task to sort its rows.
     assert not [d for d in (tmp_path / "staged").iterdir() if d.is_dir()]
+
+
+def test_only_rejects_are_staged_with_raw_fields(spark, tmp_path):
+    _, judged = _judge(_zone(spark))
+    staged = stage_judged(judged, f"{tmp_path}/staged")
+    assert {(r.outcome, r.raw is None) for r in staged.collect()} == {("kept", True), ("rejected", False)}
+
+
+def test_only_records_of_wanted_files_are_dealt(spark, monkeypatch):
+    z = _zone(spark, extra_files=[(2, "raw/notes", "n.csv", None, "a", ["x"] * 50)])
+    dealt = []
+    monkeypatch.setattr(R, "spread", lambda records: dealt.append(records.count()) or records)
+    _judge(z)
+    assert dealt and max(dealt) == len(ROWS)
